@@ -43,3 +43,26 @@ def with_ordinal(df: DataFrame, order_cols: list[str], name: str = "ordinal",
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_part", "_mono", "_local", "_offset")
     )
+
+
+def with_group_rank(df: DataFrame, group_cols: list[str], order_cols: list, name: str = "rank") -> DataFrame:
+    """Add ``name`` = 1-based position of each row within its group in ``order_cols`` order.
+
+    The global ordinal over (group, order) is range-partitioned, so a group holding
+    a large share of all rows is spread over many tasks instead of one window
+    partition. Each group's first ordinal is a pre-aggregated minimum joined back
+    (one row per group; adaptive execution splits a hot group's side of the join).
+    """
+    keyed = df
+    order_names = []
+    for i, c in enumerate(order_cols):
+        col_name = f"_o{i}"
+        keyed = keyed.withColumn(col_name, c if not isinstance(c, str) else F.col(c))
+        order_names.append(col_name)
+    numbered = with_ordinal(keyed, list(group_cols) + order_names, "_ord")
+    starts = numbered.groupBy(*group_cols).agg(F.min("_ord").alias("_start"))
+    return (
+        numbered.join(starts, list(group_cols))
+        .withColumn(name, (F.col("_ord") - F.col("_start") + F.lit(1)).cast("long"))
+        .drop("_ord", "_start", *order_names)
+    )
