@@ -146,3 +146,99 @@ def approx_misses(points: DataFrame, cache: DataFrame, exact_below: int = 1000)
         F.count(F.lit(1)).alias("exact"))
     return runs.join(est, "run_id", "left").join(exact, "run_id", "left").select(
         "run_id", F.coalesce("exact", "est", F.lit(0)).cast("long").alias("est_misses"))
+
+
+ANSWER_DDL = ("latitude decimal(9,6), longitude decimal(9,6), elevation decimal(7,2), source_model string, "
+              "terrain string")
+
+
+def _request_text(pdf) -> str:
+    pairs = ",".join(f"[{lon:.6f},{lat:.6f}]" for lat, lon in zip(pdf["latitude"], pdf["longitude"]))
+    from urllib.parse import quote
+    return REQUEST_PREFIX + quote(f"[{pairs}]", safe="-_.~")
+
+
+def _lower_keys(obj):
+    return {str(k).lower(): v for k, v in obj.items()} if isinstance(obj, dict) else None
+
+
+def _answers_for(pdf, body: str):
+    """Answers of one reply aligned to the batch rows, or None when they do not echo the request."""
+    import json
+    from decimal import Decimal as D
+    try:
+        top = _lower_keys(json.loads(body, parse_float=D))
+    except (TypeError, ValueError):
+        return None
+    items = (top or {}).get("punkter")
+    if not isinstance(items, list) or len(items) != len(pdf):
+        return None
+    out = []
+    for (lat, lon), item in zip(zip(pdf["latitude"], pdf["longitude"]), items):
+        a = _lower_keys(item) or {}
+        y = D(str(a.get("y"))) if a.get("y") is not None else D(0)
+        x = D(str(a.get("x"))) if a.get("x") is not None else D(0)
+        if abs(y - D(lat)) > ECHO_TOLERANCE or abs(x - D(lon)) > ECHO_TOLERANCE:
+            return None
+        z = a.get("z")
+        out.append((lat, lon, None if z is None else D(str(z)).quantize(D("0.01")), a.get("datakilde"),
+                    a.get("terreng")))
+    return out
+
+
+def ask_service(batches: DataFrame, call, max_attempts: int = MAX_ATTEMPTS, wait=None) -> DataFrame:
+    """Ask the height service once per batch, retrying transient failures, and keep aligned answers.
+
+    ``call(request_uri) -> (status, body)`` performs one request; it may raise
+    ``TimeoutError`` or ``ConnectionError``, which count as transient. Each batch
+    (at most 50 rows) is one pandas group, so requests run in parallel across
+    tasks; a batch that fails for good yields nothing and stays a cache miss.
+    """
+    import time
+
+    import pandas as pd
+
+    pause = wait if wait is not None else (lambda attempt: time.sleep(min(30.0, 2 ** (attempt - 1))))
+
+    def one_batch(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("position")
+        if len(pdf) == 0:
+            return pd.DataFrame(columns=["latitude", "longitude", "elevation", "source_model", "terrain"])
+        if len(pdf) > MAX_BATCH:
+            raise ValueError(f"A batch holds {len(pdf)} points; at most {MAX_BATCH} are allowed")
+        uri = _request_text(pdf)
+        answers = None
+        for attempt in range(1, max_attempts + 1):
+            try:
+                status, body = call(uri)
+            except (TimeoutError, ConnectionError):
+                status, body = None, None
+            if status == 200:
+                answers = _answers_for(pdf, body)
+                break
+            if status is not None and status not in TRANSIENT_STATUSES:
+                break
+            if attempt < max_attempts:
+                pause(attempt)
+        rows = answers or []
+        return pd.DataFrame(rows, columns=["latitude", "longitude", "elevation", "source_model", "terrain"])
+
+    return batches.groupBy("batch_no").applyInPandas(one_batch, ANSWER_DDL)
+
+
+def replayed_answers(calls: DataFrame):
+    """An answer source that replays recorded calls: aligned answers, one sample per coordinate."""
+    deduped = dedupe_replies(aligned_replies(calls)).drop("answers")
+
+    def answer(batches: DataFrame) -> DataFrame:
+        return deduped.join(batches.select(*COORD), COORD, "left_semi")
+
+    return answer
+
+
+def live_answers(call, max_attempts: int = MAX_ATTEMPTS, wait=None):
+    """An answer source that asks the service through ``call`` for every batch."""
+    def answer(batches: DataFrame) -> DataFrame:
+        return ask_service(batches, call, max_attempts, wait)
+
+    return answer
