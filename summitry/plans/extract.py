@@ -25,10 +25,16 @@ def _features(spark: SparkSession, root: str, checked: bool = False) -> DataFram
     return gml.feature_rows(members)
 
 
+def member_place_rows(members: DataFrame, types: str = DEFAULT_TYPES, strict: bool = True) -> DataFrame:
+    """Admitted features of member rows as place rows (before the bounds filter)."""
+    keys = gml.parse_type_list(types)
+    checked = gml.checked_members(members) if strict else members
+    return ST.place_rows(ST.admitted(gml.feature_rows(checked), keys), strict=strict)
+
+
 def place_rows_for(spark: SparkSession, root: str, types: str = DEFAULT_TYPES, strict: bool = True) -> DataFrame:
     """Admitted features as place rows (before the bounds filter), documents checked when strict."""
-    keys = gml.parse_type_list(types)
-    return ST.place_rows(ST.admitted(_features(spark, root, checked=strict), keys), strict=strict)
+    return member_place_rows(Tables(spark, root).gml_member, types, strict)
 
 
 def staged_for(spark: SparkSession, root: str, types: str = DEFAULT_TYPES) -> DataFrame:
