@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from summitry.functions.coords import COORD, COORD_TYPE, HEIGHT_TYPE
 from summitry.operators.ordinal import with_ordinal
+from summitry.session import ship_with_tasks
 
 MAX_BATCH = 50
 REQUEST_PREFIX = "punkt?koordsys=4258&punkter="
@@ -242,3 +243,6 @@ def live_answers(call, max_attempts: int = MAX_ATTEMPTS, wait=None):
         return ask_service(batches, call, max_attempts, wait)
 
     return answer
+
+
+ship_with_tasks(__name__)

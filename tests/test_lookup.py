@@ -118,3 +118,36 @@ def test_batches_are_dense_and_ordered(spark):
     assert got == expected
     with pytest.raises(ValueError):
         L.lookup_batches(df, 51)
+
+
+class FakeService:
+    """A made-up height service: answers by rule, fails on purpose for some batches."""
+
+    def __init__(self):
+        self.calls = {}
+
+    def __call__(self, uri):
+        pairs = json.loads(urllib.parse.unquote(uri.split("punkter=", 1)[1]))
+        n = self.calls[uri] = self.calls.get(uri, 0) + 1
+        first_lat = pairs[0][1]
+        if first_lat == 60.0 and n <= 2:
+            return 503, None
+        if first_lat == 61.0:
+            return 422, None
+        if first_lat == 62.0:
+            raise ConnectionError("refused")
+        shift = 0.01 if first_lat == 63.0 else 0.0
+        punkter = [{"X": lon + shift, "y": lat, "z": round(lat + lon, 2), "datakilde": "dtm1",
+                    "terreng": f"try{n}"} for lon, lat in pairs]
+        return 200, json.dumps({"punkter": punkter})
+
+
+def test_live_asks_retry_and_reject(spark):
+    coords = [(Decimal(f"{lat}.000000"), Decimal(f"{lon}.000000")) for lat in (60, 61, 62, 63) for lon in (5, 6)]
+    df = spark.createDataFrame(coords, "latitude decimal(9,6), longitude decimal(9,6)")
+    batches = L.lookup_batches(df, 2)
+    got = {(r["latitude"], r["longitude"]): r for r in
+           L.ask_service(batches, FakeService(), wait=lambda attempt: None).collect()}
+    assert set(got) == {(Decimal("60.000000"), Decimal("5.000000")), (Decimal("60.000000"), Decimal("6.000000"))}
+    assert got[(Decimal("60.000000"), Decimal("5.000000"))]["terrain"] == "try3"
+    assert got[(Decimal("60.000000"), Decimal("6.000000"))]["elevation"] == Decimal("66.00")
