@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from summitry.functions.coords import COORD, COORD_TYPE, HEIGHT_TYPE
+from summitry.functions.once import with_once
 from summitry.operators.ordinal import with_ordinal
 from summitry.session import ship_with_tasks
 
@@ -83,8 +84,8 @@ def reply_answers(body: Column) -> Column:
 def with_alignment(calls: DataFrame) -> DataFrame:
     """Calls with their requested pairs, answers and the whole-call ``aligned`` verdict."""
     tol = F.lit(ECHO_TOLERANCE)
-    df = calls.withColumn("req", requested_pairs(F.col("request_uri"))).withColumn(
-        "ans", F.coalesce(reply_answers(F.col("body")), F.array()))
+    df = with_once(calls, {"req": requested_pairs(F.col("request_uri")),
+                           "ans": F.coalesce(reply_answers(F.col("body")), F.array())})
     echo_ok = F.forall(F.arrays_zip(F.col("req").alias("r"), F.col("ans").alias("a")), lambda z: (
         (F.abs(F.coalesce(z["a"]["y"], F.lit(Decimal(0))) - z["r"]["latitude"]) <= tol)
         & (F.abs(F.coalesce(z["a"]["x"], F.lit(Decimal(0))) - z["r"]["longitude"]) <= tol)))
@@ -92,7 +93,7 @@ def with_alignment(calls: DataFrame) -> DataFrame:
         (F.col("http_status") == 200) & F.col("req").isNotNull() & (F.size("req") > 0)
         & (F.size("ans") == F.size("req")) & F.coalesce(echo_ok, F.lit(False))
     )
-    return df.withColumn("aligned", F.coalesce(aligned, F.lit(False)))
+    return with_once(df, {"aligned": F.coalesce(aligned, F.lit(False))})
 
 
 def aligned_replies(calls: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from summitry.functions.coords import in_mainland
+from summitry.functions.once import with_once
 from summitry.functions.text import split_list
 from summitry.operators import names as N
 from summitry.operators import staging as ST
@@ -19,7 +20,7 @@ from summitry.sources.tables import Tables
 
 
 def _features(spark: SparkSession, root: str, checked: bool = False) -> DataFrame:
-    members = Tables(spark, root).gml_member
+    members = gml.spread(Tables(spark, root).gml_member)
     if checked:
         members = gml.checked_members(members)
     return gml.feature_rows(members)
@@ -34,7 +35,7 @@ def member_place_rows(members: DataFrame, types: str = DEFAULT_TYPES, strict: bo
 
 def place_rows_for(spark: SparkSession, root: str, types: str = DEFAULT_TYPES, strict: bool = True) -> DataFrame:
     """Admitted features as place rows (before the bounds filter), documents checked when strict."""
-    return member_place_rows(Tables(spark, root).gml_member, types, strict)
+    return member_place_rows(gml.spread(Tables(spark, root).gml_member), types, strict)
 
 
 def staged_for(spark: SparkSession, root: str, types: str = DEFAULT_TYPES) -> DataFrame:
@@ -140,18 +141,23 @@ def extract_file_metadata_query(spark: SparkSession, root: str) -> DataFrame:
     return file_metadata(Tables(spark, root).gml_member)
 
 
-def staging_counts(members: DataFrame, rows: DataFrame, staged: DataFrame) -> DataFrame:
-    """Per extract file: features read, places without geometry, staged, points staged, skipped."""
+def staging_counts(members: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per extract file: features read, places without geometry, staged, points staged, skipped.
+
+    All place counts come from one aggregate over the de-duplicated place rows, so
+    staged + skipped equals the admitted places and the extract is parsed once.
+    """
     read = gml.feature_rows(members).groupBy("extract_file").agg(F.count(F.lit(1)).alias("features_read"))
-    admitted = rows.dropDuplicates(["extract_file", "place_id"]).groupBy("extract_file").agg(
-        F.count_if(F.col("point_count") == 0).alias("places_without_geometry"),
-        F.count_if(F.col("outside_count") > 0).alias("places_skipped"),
-    )
-    st = staged.groupBy("extract_file").agg(
-        F.count(F.lit(1)).alias("places_staged"), F.sum("point_count").alias("points_staged"))
+    inside = F.col("outside_count") == 0
+    places = ST.unique_places(rows.select("extract_file", "place_id", "point_count", "outside_count")) \
+        .groupBy("extract_file").agg(
+            F.count_if(F.col("point_count") == 0).alias("places_without_geometry"),
+            F.count_if(inside).alias("places_staged"),
+            F.sum(F.when(inside, F.col("point_count"))).alias("points_staged"),
+            F.count_if(~inside).alias("places_skipped"),
+        )
     files = members.select("extract_file").distinct()
-    out = files.join(read, "extract_file", "left").join(admitted, "extract_file", "left") \
-        .join(st, "extract_file", "left")
+    out = files.join(read, "extract_file", "left").join(places, "extract_file", "left")
     return out.select(
         "extract_file",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
@@ -161,8 +167,7 @@ def staging_counts(members: DataFrame, rows: DataFrame, staged: DataFrame) -> Da
 
 def extract_staging_counts_query(spark: SparkSession, root: str, types: str = DEFAULT_TYPES) -> DataFrame:
     """What staging read, staged and skipped per extract file."""
-    rows = place_rows_for(spark, root, types)
-    return staging_counts(Tables(spark, root).gml_member, rows, ST.staged_places(rows))
+    return staging_counts(Tables(spark, root).gml_member, place_rows_for(spark, root, types))
 
 
 def crs_violations_query(spark: SparkSession, root: str) -> DataFrame:
@@ -203,31 +208,39 @@ REASONS = ["type", "extent", "no_point", "no_usable_height", "below_floor", "adm
 
 
 def rejection_funnel_query(spark: SparkSession, root: str, rule_version: str = DEFAULT_RULE) -> DataFrame:
-    """Why register places do not become peaks, each place counted once by its first reason."""
+    """Why register places do not become peaks, each place counted once by its first reason.
+
+    The extract is parsed once: each feature becomes one row per point (one row
+    without points), points meet the usable cache, and the reason is taken per
+    feature, then per place (its first reason), then counted.
+    """
     t = Tables(spark, root)
     rule = load_rule(t.peak_rule, rule_version)
     keys = rule.type_keys
     parsed = gml.parse_features(_features(spark, root))
     is_admitted = F.lower(field("app:navneobjekttype")).isin(keys) if keys else F.lit(False)
-    feats = parsed.select("extract_file", field("app:stedsnummer").alias("place_id"),
-                          is_admitted.alias("adm"),
-                          F.when(is_admitted, ST.coordinates(ST.raw_points(), strict=False)).alias("points"))
-    feats = feats.withColumn("outside", F.exists(F.coalesce("points", F.array()), lambda p: ~F.coalesce(
-        in_mainland(p["latitude"], p["longitude"]), F.lit(False))))
-    pts = feats.filter(F.col("adm") & ~F.col("outside")).select(
-        "extract_file", "place_id", F.explode("points").alias("p")).select(
-        "extract_file", "place_id", F.col("p.latitude").alias("latitude"), F.col("p.longitude").alias("longitude"))
-    usable = usable_samples(t.elevation_sample).select("latitude", "longitude", "elevation")
-    tops = pts.join(usable, ["latitude", "longitude"]).groupBy("extract_file", "place_id").agg(
+    feats = with_once(parsed.select("extract_file", "position", field("app:stedsnummer").alias("place_id"),
+                                    is_admitted.alias("adm"), "f"),
+                      {"points": F.when(F.col("adm"), ST.coordinates(ST.raw_points(), strict=False))},
+                      ["extract_file", "position", "place_id", "adm"])
+    outside = F.exists(F.coalesce("points", F.array()),
+                       lambda p: ~F.coalesce(in_mainland(p["latitude"], p["longitude"]), F.lit(False)))
+    flagged = feats.select("extract_file", "position", "place_id", "adm", outside.alias("outside"),
+                           F.size(F.coalesce("points", F.array())).alias("n"),
+                           F.explode_outer(F.when(F.col("adm") & ~outside, F.col("points"))).alias("p"))
+    usable = usable_samples(t.elevation_sample).select(
+        F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "elevation")
+    joined = flagged.join(usable, (F.col("p.latitude") == F.col("_lat")) & (F.col("p.longitude") == F.col("_lon")),
+                          "left")
+    per_feature = joined.groupBy("extract_file", "position", "place_id").agg(
+        F.first("adm").alias("adm"), F.first("outside").alias("outside"), F.first("n").alias("n"),
         F.max("elevation").alias("top"))
     reason = (
-        F.when(~F.col("adm"), 0).when(F.col("outside"), 1).when(F.size(F.coalesce("points", F.array())) == 0, 2)
+        F.when(~F.col("adm"), 0).when(F.col("outside"), 1).when(F.col("n") == 0, 2)
         .when(F.col("top").isNull(), 3)
         .when(~height_passes(F.col("top"), rule.min_elevation_m), 4).otherwise(5)
     )
-    ranked = feats.join(tops, ["extract_file", "place_id"], "left").select(
-        "extract_file", "place_id", reason.alias("r"))
-    per_place = ranked.groupBy("extract_file", "place_id").agg(F.min("r").alias("r"))
+    per_place = per_feature.groupBy("extract_file", "place_id").agg(F.min(reason).alias("r"))
     names = F.array(*[F.lit(x) for x in REASONS])
     return per_place.groupBy("r").agg(F.count(F.lit(1)).alias("places")).select(
         F.get(names, F.col("r")).alias("reason"), "places")

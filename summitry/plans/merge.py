@@ -111,8 +111,8 @@ def membership_merge_query(spark: SparkSession, root: str, run_id: int | None =
     """Every membership after linking candidates to their current municipality, by natural keys."""
     t = Tables(spark, root)
     res = merge_snapshot(t, run_id, rule_version, now)
-    areas = M.area_merge(t.area, M.candidate_municipalities(res.candidates), res.started_at)
-    peaks = res.peak
+    areas = cut_lineage(M.area_merge(t.area, M.candidate_municipalities(res.candidates), res.started_at))
+    peaks = cut_lineage(res.peak)
     links = M.membership_merge(t.peak_area, res.candidates, peaks, areas, now)
     return M.describe_links(links, peaks, areas)
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from summitry.functions.once import with_once
+
 S = T.StringType()
 
 STED = "app:Sted"
@@ -84,8 +86,12 @@ def feature_schema(*fields: str) -> T.StructType:
     return T.StructType([T.StructField(STED, sted), T.StructField(CORRUPT, S)])
 
 
+WHITESPACE = " \t\r\n"
+
+
 def is_trailer(xml: Column) -> Column:
-    return F.ltrim(xml).startswith("</gml:FeatureCollection")
+    """The closing tag row (looks only at the head of the text)."""
+    return F.ltrim(F.substring(xml, 1, 256), F.lit(WHITESPACE)).startswith("</gml:FeatureCollection")
 
 
 def feature_rows(members: DataFrame) -> DataFrame:
@@ -93,16 +99,31 @@ def feature_rows(members: DataFrame) -> DataFrame:
     return members.filter((F.col("position") > 0) & ~is_trailer(F.col("xml")))
 
 
+def spread(members: DataFrame) -> DataFrame:
+    """Spread member rows over the cluster before parsing when the scan gives too few tasks.
+
+    A table written as a few large row groups reads as a few partitions, and the
+    XML parse is the CPU-heavy step; below the default parallelism the rows are
+    hash-distributed by (file, position) first. Tables already split finely are
+    left alone, so no shuffle is added at scale.
+    """
+    sc = members.sparkSession.sparkContext
+    target = sc.defaultParallelism
+    if members.rdd.getNumPartitions() >= target:
+        return members
+    return members.repartition(target * 2, "extract_file", "position")
+
+
 def checked_members(members: DataFrame) -> DataFrame:
     """Members with the document checks enforced while they stream through.
 
     A DOCTYPE in the header or a feature row that is not closed fails the job. The
     check is a filter, so it runs in the same pass as the parse and is never pruned.
     """
+    tail = F.rtrim(F.substring(F.col("xml"), -256, 256), F.lit(WHITESPACE))
     bad = (
         ((F.col("position") == 0) & F.instr(F.col("xml"), "<!DOCTYPE").cast("boolean"))
-        | ((F.col("position") > 0) & ~is_trailer(F.col("xml"))
-           & ~F.rtrim(F.regexp_replace(F.col("xml"), r"\s+$", "")).endswith("</gml:featureMember>"))
+        | ((F.col("position") > 0) & ~is_trailer(F.col("xml")) & ~tail.endswith("</gml:featureMember>"))
     )
     msg = F.concat(F.lit("Refusing extract "), F.col("extract_file"), F.lit(" at position "),
                    F.col("position").cast("string"),
@@ -121,14 +142,16 @@ def element_text(xml: Column, element: str) -> Column:
 
 def type_prefilter(features: DataFrame, type_keys: list[str]) -> DataFrame:
     """Keep rows whose feature type, read by pattern, is one of ``type_keys`` ignoring case."""
-    return features.filter(F.lower(element_text(F.col("xml"), "app:navneobjekttype")).isin(type_keys))
+    pattern = "<app:navneobjekttype>([^<]*)</app:navneobjekttype>"
+    return features.filter(F.lower(F.regexp_extract(F.col("xml"), pattern, 1)).isin(type_keys))
 
 
 def parse_features(features: DataFrame, *fields: str) -> DataFrame:
-    """Parse feature rows; adds ``f`` (the ``app:Sted`` struct) and ``corrupt`` (the raw text when malformed)."""
+    """Parse feature rows once; adds ``f`` (the ``app:Sted`` struct) and ``corrupt`` (the raw text when malformed)."""
     parsed = F.from_xml(F.col("xml"), feature_schema(*fields), XML_OPTIONS)
-    return features.withColumn("_p", parsed).select(
-        *[c for c in features.columns if c != "xml"],
+    keep = [c for c in features.columns if c != "xml"]
+    return with_once(features, {"_p": parsed}, keep).select(
+        *keep,
         F.col(f"_p.`{STED}`").alias("f"),
         F.col(f"_p.{CORRUPT}").alias("corrupt"),
     )

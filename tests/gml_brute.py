@@ -208,3 +208,42 @@ def metadata(members):
             if ts is not None:
                 first[f] = ts
     return {f: (spec, first.get(f)) for f, spec in out.items()}
+
+
+def funnel(members, usable_heights, types=("fjell", "topp"), floor=100):
+    """Reason per distinct (file, place id), first reason that applies; counts per reason."""
+    keys = {t.lower() for t in types}
+    per_place = {}
+    for f, _, sted in features(members):
+        pid = text(sted, "stedsnummer") if sted is not None else None
+        ftype = text(sted, "navneobjekttype") if sted is not None else None
+        if ftype is None or ftype.lower() not in keys:
+            r = 0
+        else:
+            pts = []
+            for _, pos in raw_points(sted):
+                if pos is None:
+                    continue
+                toks = pos.split()
+                try:
+                    pts.append((coord(toks[0]), coord(toks[1])))
+                except (IndexError, ArithmeticError, ValueError):
+                    pts.append((None, None))
+            if any(p[0] is None or p[1] is None or not inside(p) for p in pts):
+                r = 1
+            elif not pts:
+                r = 2
+            else:
+                hs = [usable_heights[p] for p in pts if p in usable_heights]
+                if not hs:
+                    r = 3
+                else:
+                    top = max(hs)
+                    r = 4 if (floor is not None and top < floor) or not (-10 <= top <= 2600) else 5
+        key = (f, pid)
+        per_place[key] = min(per_place.get(key, 9), r)
+    names = ["type", "extent", "no_point", "no_usable_height", "below_floor", "admitted"]
+    out = {}
+    for r in per_place.values():
+        out[names[r]] = out.get(names[r], 0) + 1
+    return out

@@ -58,3 +58,15 @@ def test_staging_counts_laws(spark, folder):
     assert total + sum(r["places_skipped"] for r in counts) == admitted
     assert sum(r["places_skipped"] for r in counts) == skipped
     assert sum(r["points_staged"] for r in counts) == places.groupBy().sum("point_count").collect()[0][0]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rejection_funnel(spark, folder):
+    root = sf_dir(folder)
+    cache = spark.read.parquet(f"{root}/elevation_sample.parquet").collect()
+    usable = {(r["latitude"], r["longitude"]): r["elevation"] for r in cache
+              if r["elevation"] is not None and r["source_model"] is not None
+              and r["source_model"].rstrip(" ").lower() != "dybdekurver"}
+    expected = B.funnel(_members(spark, folder), usable)
+    got = {r["reason"]: r["places"] for r in extract.rejection_funnel_query(spark, root).collect()}
+    assert got == expected
