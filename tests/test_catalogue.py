@@ -66,3 +66,27 @@ def test_group_rank_splits_a_hot_group(spark):
     hot = sorted([r for r in rows if r[0] == "hot"], key=lambda r: (-r[2].timestamp(), r[1]))
     assert [got[("hot", r[1])] for r in hot] == list(range(1, 3001))
     assert all(got[(f"u{j}", j)] == 1 for j in range(50))
+
+
+def test_defaults_fill_absent_columns_only(spark):
+    from datetime import datetime
+
+    from summitry.operators.defaults import apply_defaults
+
+    rows = spark.createDataFrame([("t1", None)], "trip_id string, privacy string")
+    out = apply_defaults(rows, "trip", "2026-01-01 00:00:00").collect()[0]
+    assert out["privacy"] is None and out["created_at"] == datetime(2026, 1, 1)
+    runs = apply_defaults(spark.createDataFrame([(1,)], "run_id long"), "ingest_run", "2026-01-01 00:00:00")
+    assert runs.collect()[0]["status"] == "running"
+
+
+def test_cited_rule_cannot_be_deleted(spark):
+    from summitry.plans.audit import restricted_rule_delete
+
+    root = sf_dir("sf0.001")
+    rules = spark.read.parquet(f"{root}/peak_rule.parquet")
+    peak = spark.read.parquet(f"{root}/peak.parquet")
+    verdict, after = restricted_rule_delete(rules, peak, spark.createDataFrame([("1.0",), ("0.9",)], "rule_version string"))
+    assert {r["rule_version"]: r["deleted"] for r in verdict.collect()} == {"1.0": False, "0.9": False}
+    verdict, after = restricted_rule_delete(rules, peak, spark.createDataFrame([("0.9",)], "rule_version string"))
+    assert verdict.collect()[0]["deleted"] is True and after.filter("rule_version = '0.9'").count() == 0
