@@ -149,7 +149,7 @@ def staging_counts(members: DataFrame, rows: DataFrame) -> DataFrame:
     """
     read = gml.feature_rows(members).groupBy("extract_file").agg(F.count(F.lit(1)).alias("features_read"))
     inside = F.col("outside_count") == 0
-    places = ST.unique_places(rows.select("extract_file", "place_id", "point_count", "outside_count")) \
+    places = ST.unique_places(rows.select("extract_file", "position", "place_id", "point_count", "outside_count")) \
         .groupBy("extract_file").agg(
             F.count_if(F.col("point_count") == 0).alias("places_without_geometry"),
             F.count_if(inside).alias("places_staged"),
