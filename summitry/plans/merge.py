@@ -67,6 +67,53 @@ SELECT * FROM ({_CHANGE_FLAGS_SQL})
 WHERE name_changed OR type_changed OR elevation_changed OR rule_changed OR reactivated OR moved"""
 
 
+def _merge_sql(rule: str = DEFAULT_RULE, now: str = DEFAULT_NOW) -> str:
+    changed = (
+        "lower(rtrim(name)) IS DISTINCT FROM lower(rtrim(c_name)) "
+        "OR lower(rtrim(feature_type)) IS DISTINCT FROM lower(rtrim(c_feature_type)) "
+        "OR elevation_m IS DISTINCT FROM c_elevation_m OR elevation_m IS NULL "
+        f"OR lower(rtrim(rule_version)) IS DISTINCT FROM '{rule}' OR rule_version IS NULL OR NOT is_active "
+        "OR latitude IS DISTINCT FROM c_latitude OR longitude IS DISTINCT FROM c_longitude")
+
+    def pick(new, old):
+        return f"CASE WHEN action IN ('insert', 'write') THEN {new} ELSE {old} END"
+
+    return f"""
+WITH c AS ({PEAK_CANDIDATES_SQL}),
+j AS (SELECT p.*, c.place_id AS c_place_id, c.name AS c_name, c.feature_type AS c_feature_type,
+        c.latitude AS c_latitude, c.longitude AS c_longitude, c.elevation_m AS c_elevation_m,
+        c.elevation_sampled_at AS c_sampled_at
+      FROM (SELECT * FROM peak WHERE dataset_id = 1) p FULL OUTER JOIN c ON p.external_id = c.place_id),
+a AS (SELECT *, CASE WHEN peak_id IS NULL THEN 'insert'
+        WHEN c_place_id IS NOT NULL AND ({changed}) THEN 'write'
+        WHEN c_place_id IS NOT NULL THEN 'keep' WHEN is_active THEN 'retire' ELSE 'retired' END AS action FROM j),
+n AS (SELECT *, row_number() OVER (PARTITION BY action = 'insert' ORDER BY c_place_id) AS ord FROM a),
+merged AS (
+  SELECT CASE WHEN action = 'insert' THEN (SELECT max(peak_id) FROM peak) + ord ELSE peak_id END AS peak_id,
+    CAST(coalesce(dataset_id, 1) AS SMALLINT) AS dataset_id, coalesce(external_id, c_place_id) AS external_id,
+    {pick("c_name", "name")} AS name, {pick("c_name", "search_name")} AS search_name,
+    {pick("c_feature_type", "feature_type")} AS feature_type, {pick("c_latitude", "latitude")} AS latitude,
+    {pick("c_longitude", "longitude")} AS longitude, {pick("4326", "srid")} AS srid,
+    {pick("c_elevation_m", "elevation_m")} AS elevation_m,
+    CAST({pick("2", "elevation_dataset_id")} AS SMALLINT) AS elevation_dataset_id,
+    {pick("c_sampled_at", "elevation_sampled_at")} AS elevation_sampled_at, prominence_m,
+    {pick(f"'{rule}'", "rule_version")} AS rule_version, description_url,
+    {pick("(SELECT started_at FROM ingest_run WHERE run_id = " + NEWEST_RUN_SQL + ")", "fetched_at")} AS fetched_at,
+    CASE WHEN action IN ('insert', 'write') THEN true WHEN action = 'retire' THEN false ELSE is_active END AS is_active,
+    CASE WHEN action IN ('insert', 'write') THEN NULL WHEN action = 'retire' THEN TIMESTAMPTZ '{now}+00'
+      ELSE retired_at END AS retired_at,
+    action
+  FROM n)"""
+
+
+REMERGE_RUN_SQL = _merge_sql() + """
+SELECT * EXCLUDE (action) FROM merged
+UNION ALL SELECT * FROM peak WHERE dataset_id IS DISTINCT FROM 1"""
+
+ASSIGN_PEAK_IDS_SQL = _merge_sql() + """
+SELECT external_id, peak_id FROM merged WHERE action = 'insert'"""
+
+
 def remerge_run_query(spark: SparkSession, root: str, run_id: int | None = None,
                       rule_version: str = DEFAULT_RULE, now: str = DEFAULT_NOW) -> DataFrame:
     """Every peak row after merging a kept snapshot under a rule."""
@@ -106,6 +153,29 @@ def area_merge_query(spark: SparkSession, root: str, run_id: int | None = None,
     return M.area_merge(t.area, M.candidate_municipalities(cands), started)
 
 
+AREA_MERGE_SQL = f"""
+WITH c AS ({PEAK_CANDIDATES_SQL}),
+src AS (SELECT municipality_code AS s_code, min(municipality_name) AS s_name FROM c
+        WHERE municipality_code IS NOT NULL AND municipality_name IS NOT NULL
+        GROUP BY municipality_code, lower(rtrim(municipality_name))),
+started AS (SELECT started_at FROM ingest_run WHERE run_id = {NEWEST_RUN_SQL}),
+j AS (SELECT a.*, s.s_code, s.s_name,
+        s.s_code IS NOT NULL AND (lower(rtrim(a.name)) IS DISTINCT FROM lower(rtrim(s.s_name))
+          OR a.fetched_at IS NULL OR a.fetched_at < (SELECT started_at FROM started)) AS refresh
+      FROM area a LEFT JOIN src s
+        ON lower(rtrim(a.kind)) = 'kommune' AND a.dataset_id = 1 AND a.external_id = s.s_code),
+new AS (SELECT s_code, s_name FROM src WHERE s_code NOT IN (
+          SELECT external_id FROM area WHERE lower(rtrim(kind)) = 'kommune' AND dataset_id = 1
+            AND external_id IS NOT NULL))
+SELECT area_id, kind, CASE WHEN refresh THEN s_name ELSE name END AS name, dataset_id, external_id, boundary,
+  boundary_srid, CASE WHEN refresh THEN (SELECT started_at FROM started) ELSE fetched_at END AS fetched_at
+FROM j
+UNION ALL
+SELECT (SELECT max(area_id) FROM area) + row_number() OVER (ORDER BY s_code), 'kommune', s_name,
+  CAST(1 AS SMALLINT), s_code, CAST(NULL AS BLOB), CAST(NULL AS INTEGER), (SELECT started_at FROM started)
+FROM new"""
+
+
 def membership_merge_query(spark: SparkSession, root: str, run_id: int | None = None,
                            rule_version: str = DEFAULT_RULE, now: str = DEFAULT_NOW) -> DataFrame:
     """Every membership after linking candidates to their current municipality, by natural keys."""

@@ -169,6 +169,51 @@ def snapshot_diff_query(spark: SparkSession, root: str, run_a: int | None = None
     return SN.snapshot_diff(t.staged_place, t.staged_point, run_a, run_b)
 
 
+_ORDERED_RUNS = """(SELECT s.run_id, row_number() OVER (ORDER BY r.started_at DESC NULLS LAST, s.run_id DESC) AS rn
+  FROM (SELECT DISTINCT run_id FROM staged_place) s LEFT JOIN ingest_run r USING (run_id))"""
+_ATTRS = ["name", "language", "name_status", "spelling_status", "feature_type", "feature_group", "municipality_code",
+          "municipality_name", "county_code", "county_name", "updated_upstream_at", "point_count"]
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH o AS {_ORDERED_RUNS},
+a AS (SELECT * FROM staged_place WHERE run_id = (SELECT run_id FROM o WHERE rn = 2)),
+b AS (SELECT * FROM staged_place WHERE run_id = (SELECT run_id FROM o WHERE rn = 1)),
+pa AS (SELECT place_id, list([CAST(point_index AS VARCHAR), CAST(latitude AS VARCHAR), CAST(longitude AS VARCHAR)]
+         ORDER BY point_index) AS pts FROM staged_point WHERE run_id = (SELECT run_id FROM o WHERE rn = 2)
+       GROUP BY place_id),
+pb AS (SELECT place_id, list([CAST(point_index AS VARCHAR), CAST(latitude AS VARCHAR), CAST(longitude AS VARCHAR)]
+         ORDER BY point_index) AS pts FROM staged_point WHERE run_id = (SELECT run_id FROM o WHERE rn = 1)
+       GROUP BY place_id)
+SELECT coalesce(a.place_id, b.place_id) AS place_id,
+  CASE WHEN a.place_id IS NULL THEN 'added' WHEN b.place_id IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM a FULL OUTER JOIN b ON a.place_id = b.place_id
+  LEFT JOIN pa ON pa.place_id = coalesce(a.place_id, b.place_id)
+  LEFT JOIN pb ON pb.place_id = coalesce(a.place_id, b.place_id)
+WHERE a.place_id IS NULL OR b.place_id IS NULL
+  OR {" OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _ATTRS)}
+  OR pa.pts IS DISTINCT FROM pb.pts"""
+
+_SEED = RULE_SEED[0]
+RULE_SEED_UPSERT_SQL = f"""
+WITH seed AS (SELECT '{_SEED[0]}' AS rule_version, '{_SEED[1]}' AS description, {_SEED[2]} AS min_elevation_m,
+    CAST(NULL AS INTEGER) AS min_prominence_m, TIMESTAMPTZ '{_SEED[4].isoformat(sep=" ")}+00' AS documented_at,
+    CAST(NULL AS VARCHAR) AS document_url, {list(_SEED[6])} AS feature_types),
+j AS (SELECT r.*, s.rule_version AS s_v, s.description AS s_d, s.min_elevation_m AS s_e, s.min_prominence_m AS s_p,
+        s.documented_at AS s_t, s.document_url AS s_u, s.feature_types AS s_f
+      FROM peak_rule r FULL OUTER JOIN seed s ON r.rule_version = s.rule_version),
+k AS (SELECT *, s_v IS NOT NULL AND (rule_version IS NULL OR description IS DISTINCT FROM s_d
+        OR min_elevation_m IS DISTINCT FROM s_e OR min_prominence_m IS DISTINCT FROM s_p
+        OR document_url IS DISTINCT FROM s_u OR feature_types IS DISTINCT FROM s_f) AS take FROM j)
+SELECT CASE WHEN take THEN s_v ELSE rule_version END AS rule_version,
+  CASE WHEN take THEN s_d ELSE description END AS description,
+  CASE WHEN take THEN s_e ELSE min_elevation_m END AS min_elevation_m,
+  CASE WHEN take THEN s_p ELSE min_prominence_m END AS min_prominence_m,
+  CASE WHEN take THEN s_t ELSE documented_at END AS documented_at,
+  CASE WHEN take THEN s_u ELSE document_url END AS document_url,
+  CASE WHEN take THEN s_f ELSE feature_types END AS feature_types
+FROM k"""
+
+
 def point_count_profile_query(spark: SparkSession, root: str) -> DataFrame:
     """Points per staged place, profiled per run."""
     return SN.point_count_profile(Tables(spark, root).staged_place)
