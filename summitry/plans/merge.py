@@ -176,6 +176,29 @@ SELECT (SELECT max(area_id) FROM area) + row_number() OVER (ORDER BY s_code), 'k
 FROM new"""
 
 
+MEMBERSHIP_MERGE_SQL = _merge_sql() + f""",
+peaks_new AS (SELECT * EXCLUDE (action) FROM merged UNION ALL SELECT * FROM peak WHERE dataset_id IS DISTINCT FROM 1),
+areas_new AS ({AREA_MERGE_SQL}),
+cand_peaks AS (SELECT c.place_id, c.municipality_code, p.peak_id FROM c
+               JOIN peaks_new p ON p.dataset_id = 1 AND p.external_id = c.place_id),
+kommune AS (SELECT external_id AS code, area_id FROM areas_new WHERE lower(rtrim(kind)) = 'kommune' AND dataset_id = 1),
+wanted AS (SELECT cp.peak_id, min(k.area_id) AS wanted_area_id FROM cand_peaks cp
+           LEFT JOIN kommune k ON k.code = cp.municipality_code GROUP BY cp.peak_id),
+links AS (SELECT pa.peak_id, pa.area_id, pa.resolved_at, a.kind AS k_kind, w.peak_id IS NOT NULL AS is_cand,
+            w.wanted_area_id
+          FROM peak_area pa LEFT JOIN areas_new a ON a.area_id = pa.area_id LEFT JOIN wanted w ON w.peak_id = pa.peak_id),
+all_links AS (
+  SELECT peak_id, area_id, resolved_at FROM links
+  WHERE NOT coalesce(is_cand AND lower(rtrim(k_kind)) = 'kommune' AND area_id IS DISTINCT FROM wanted_area_id, false)
+  UNION ALL
+  SELECT w.peak_id, w.wanted_area_id, TIMESTAMPTZ '{DEFAULT_NOW}+00' FROM wanted w
+  WHERE w.wanted_area_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM peak_area pa WHERE pa.peak_id = w.peak_id AND pa.area_id = w.wanted_area_id))
+SELECT p.dataset_id AS peak_dataset_id, p.external_id AS peak_external_id, a.kind AS area_kind,
+  a.external_id AS area_external_id, a.name AS area_name, l.resolved_at
+FROM all_links l JOIN peaks_new p ON p.peak_id = l.peak_id JOIN areas_new a ON a.area_id = l.area_id"""
+
+
 def membership_merge_query(spark: SparkSession, root: str, run_id: int | None = None,
                            rule_version: str = DEFAULT_RULE, now: str = DEFAULT_NOW) -> DataFrame:
     """Every membership after linking candidates to their current municipality, by natural keys."""
