@@ -68,8 +68,8 @@ def area_peaks(area: DataFrame, peak_area: DataFrame, peak: DataFrame) -> DataFr
 
 def peak_provenance(peak: DataFrame, rules: DataFrame) -> DataFrame:
     """Each peak's source and height source codes and the rule that admitted it."""
-    r = F.broadcast(rules.select("rule_version", F.col("description").alias("rule_description"),
-                                 F.col("min_elevation_m").alias("rule_floor_m")))
+    r = rules.select("rule_version", F.col("description").alias("rule_description"),
+                     F.col("min_elevation_m").alias("rule_floor_m"))
     return peak.join(r, "rule_version", "left").select(
         "peak_id", dataset_code(F.col("dataset_id")).alias("source_code"),
         dataset_code(F.col("elevation_dataset_id")).alias("height_source_code"),

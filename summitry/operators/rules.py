@@ -71,10 +71,16 @@ def newest_staged_run(places: DataFrame, runs: DataFrame) -> int:
 
 
 def staged_runs_by_start(places: DataFrame, runs: DataFrame, limit: int | None = None) -> list[int]:
-    """Staged run ids ordered by start time then id (oldest first)."""
+    """Staged run ids ordered by start time then id (oldest first).
+
+    With ``limit`` only the newest ``limit`` runs are fetched (still oldest first).
+    """
     staged = places.select("run_id").distinct()
-    q = staged.join(runs.select("run_id", "started_at"), "run_id", "left").orderBy(
-        F.col("started_at").asc_nulls_first(), F.col("run_id").asc())
+    q = staged.join(runs.select("run_id", "started_at"), "run_id", "left")
+    if limit is not None:
+        newest = q.orderBy(F.col("started_at").desc_nulls_last(), F.col("run_id").desc()).limit(limit).collect()
+        return [int(r["run_id"]) for r in reversed(newest)]
+    q = q.orderBy(F.col("started_at").asc_nulls_first(), F.col("run_id").asc())
     return [int(r["run_id"]) for r in q.collect()]
 
 

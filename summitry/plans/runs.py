@@ -162,7 +162,7 @@ def snapshot_diff_query(spark: SparkSession, root: str, run_a: int | None = None
     """Places added, removed or changed between two staged runs (default: the two latest)."""
     t = Tables(spark, root)
     if run_a is None or run_b is None:
-        order = staged_runs_by_start(t.staged_place, t.ingest_run)
+        order = staged_runs_by_start(t.staged_place, t.ingest_run, limit=2)
         if len(order) < 2:
             raise ValueError("Need two staged runs to compare")
         run_a, run_b = order[-2], order[-1]
