@@ -94,13 +94,18 @@ def duplicate_names(peak: DataFrame) -> DataFrame:
 def membership_coverage(peak: DataFrame, peak_area: DataFrame) -> DataFrame:
     """Areas used and links by active peaks, active peaks, and active peaks without a link."""
     act = active(peak).select("peak_id")
-    links = peak_area.select("peak_id", "area_id").join(act, "peak_id", "left_semi")
-    used = links.agg(F.count_distinct("area_id").alias("areas_used"), F.count(F.lit(1)).alias("memberships"))
+    links = peak_area.select("peak_id", "area_id").join(act, "peak_id", "left_semi") \
+        .select("area_id", F.lit(True).alias("_link"))
     linked = peak_area.select("peak_id").distinct().withColumn("_l", F.lit(True))
-    cov = act.join(linked, "peak_id", "left").agg(
-        F.count(F.lit(1)).alias("active_peaks"), F.count_if(F.col("_l").isNull()).alias("peaks_without_area"))
-    return used.crossJoin(cov).select(*[F.col(c).cast("long").alias(c) for c in
-                                        ["areas_used", "memberships", "active_peaks", "peaks_without_area"]])
+    peaks = act.join(linked, "peak_id", "left").select(F.col("_l").isNull().alias("_alone"))
+    # Links and active peaks are tagged rows of one input, so every figure comes from one aggregate.
+    rows = links.unionByName(peaks, allowMissingColumns=True)
+    is_link = F.coalesce(F.col("_link"), F.lit(False))
+    return rows.agg(
+        F.count_distinct("area_id").cast("long").alias("areas_used"),
+        F.count_if(is_link).cast("long").alias("memberships"),
+        F.count_if(~is_link).cast("long").alias("active_peaks"),
+        F.count_if(~is_link & F.col("_alone")).cast("long").alias("peaks_without_area"))
 
 
 def height_quantiles(peak: DataFrame, qs=(0.1, 0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:

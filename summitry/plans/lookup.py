@@ -95,13 +95,17 @@ def lookup_summary_query(spark: SparkSession, root: str, now: str = DEFAULT_NOW)
     from summitry.operators.staging import staged_points
     pts = H.distinct_coordinates(staged_points(staged_for(spark, root)))
     hits = H.cached_coordinates(t.elevation_sample).withColumn("_hit", F.lit(True))
-    cov = pts.join(hits, COORD, "left").agg(
-        F.count(F.lit(1)).alias("distinct_points"), F.count_if(F.col("_hit").isNotNull()).alias("cached_points"))
-    new = elevation_cache_refresh_query(spark, root, now).agg(
-        F.count(F.lit(1)).alias("newly_sampled"),
-        F.count_if(F.col("elevation").isNull()).alias("without_coverage"))
+    cov = pts.join(hits, COORD, "left").select(F.lit(True).alias("_point"), F.col("_hit").isNotNull().alias("_cached"))
+    new = elevation_cache_refresh_query(spark, root, now).select(
+        F.lit(False).alias("_point"), F.col("elevation").isNull().alias("_uncovered"))
+    # Points and new cache rows are tagged rows of one input, so all counts come from one aggregate.
+    counts = cov.unionByName(new, allowMissingColumns=True).agg(
+        F.count_if(F.col("_point")).alias("distinct_points"),
+        F.count_if(F.col("_point") & F.col("_cached")).alias("cached_points"),
+        F.count_if(~F.col("_point")).alias("newly_sampled"),
+        F.count_if(~F.col("_point") & F.col("_uncovered")).alias("without_coverage"))
     misses = F.col("distinct_points") - F.col("cached_points")
-    return cov.crossJoin(new).select(
+    return counts.select(
         F.col("distinct_points").cast("long").alias("distinct_points"),
         F.col("cached_points").cast("long").alias("cached_points"),
         misses.cast("long").alias("misses"),

@@ -155,3 +155,25 @@ def test_live_asks_retry_and_reject(spark):
     assert set(got) == {(Decimal("60.000000"), Decimal("5.000000")), (Decimal("60.000000"), Decimal("6.000000"))}
     assert got[(Decimal("60.000000"), Decimal("5.000000"))]["terrain"] == "try3"
     assert got[(Decimal("60.000000"), Decimal("6.000000"))]["elevation"] == Decimal("66.00")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_lookup_summary_counts(spark, folder):
+    import math
+
+    from summitry.plans.extract import stage_extract_points_query
+    from summitry.plans.lookup import elevation_cache_refresh_query, lookup_summary_query
+    from summitry.sources.tables import Tables
+
+    root = sf_dir(folder)
+    pts = {(r[0], r[1]) for r in stage_extract_points_query(spark, root).select("latitude", "longitude").collect()}
+    cache = {(r[0], r[1]) for r in Tables(spark, root).elevation_sample.select("latitude", "longitude").collect()}
+    new = elevation_cache_refresh_query(spark, root).collect()
+    cached = len(pts & cache)
+    misses = len(pts) - cached
+    expected = {"distinct_points": len(pts), "cached_points": cached, "misses": misses,
+                "newly_sampled": len(new), "without_coverage": sum(r["elevation"] is None for r in new),
+                "requests": math.ceil(misses / L.MAX_BATCH)}
+    got = lookup_summary_query(spark, root).collect()
+    assert len(got) == 1
+    assert {k: got[0][k] for k in expected} == expected
