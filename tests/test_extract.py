@@ -70,3 +70,29 @@ def test_rejection_funnel(spark, folder):
     expected = B.funnel(_members(spark, folder), usable)
     got = {r["reason"]: r["places"] for r in extract.rejection_funnel_query(spark, root).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_feature_type_histogram(spark, folder):
+    groups = {}
+    for _, _, sted in B.features(_members(spark, folder)):
+        pid = B.text(sted, "stedsnummer")
+        if pid is not None:
+            key = (B.text(sted, "navneobjektgruppe"), B.text(sted, "navneobjekttype"))
+            groups.setdefault(key, set()).add(pid)
+    expected = _plain((grp, typ, len(ids)) for (grp, typ), ids in groups.items())
+    assert _rows(extract.feature_type_histogram_query(spark, sf_dir(folder))) == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_first_language_counts(spark, folder):
+    langs = {}
+    for _, _, sted in B.features(_members(spark, folder)):
+        pid = B.text(sted, "stedsnummer")
+        if pid is None:
+            continue
+        raw = B.text(sted, "språkprioritering")
+        entries = [e.strip() for e in (raw or "").split("-") if e.strip()]
+        langs.setdefault(entries[0].lower() if entries else None, set()).add(pid)
+    expected = _plain((lang, len(ids)) for lang, ids in langs.items())
+    assert _rows(extract.first_language_counts_query(spark, sf_dir(folder))) == expected

@@ -177,3 +177,49 @@ def test_lookup_summary_counts(spark, folder):
     got = lookup_summary_query(spark, root).collect()
     assert len(got) == 1
     assert {k: got[0][k] for k in expected} == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.1"])
+def test_approx_budget_within_bound(spark, folder):
+    import math
+
+    from summitry.plans.lookup import approx_lookup_budget_query
+    from tests.frames import duck
+
+    exact = dict(duck(sf_dir(folder)).execute("""
+        SELECT run_id, count(*) FROM (
+          SELECT DISTINCT run_id, latitude, longitude FROM staged_point p
+          WHERE NOT EXISTS (SELECT 1 FROM elevation_sample c
+                            WHERE c.latitude = p.latitude AND c.longitude = p.longitude))
+        GROUP BY run_id""").fetchall())
+    runs = {r[0] for r in duck(sf_dir(folder)).execute("SELECT DISTINCT run_id FROM staged_point").fetchall()}
+    got = {r["run_id"]: r for r in approx_lookup_budget_query(spark, sf_dir(folder)).collect()}
+    assert set(got) == runs
+    for run in runs:
+        true_misses = exact.get(run, 0)
+        est = got[run]["est_misses"]
+        if true_misses < 1000:
+            assert est == true_misses
+        else:
+            assert abs(est - true_misses) <= 0.05 * true_misses
+        true_requests = math.ceil(true_misses / L.MAX_BATCH)
+        assert got[run]["est_requests"] == math.ceil(est / L.MAX_BATCH)
+        assert abs(got[run]["est_requests"] - true_requests) <= 0.05 * true_requests + 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_resume_and_refresh_split_the_misses(spark, folder):
+    from summitry.plans.lookup import elevation_cache_refresh_query, resume_elevation_lookup_query
+    from summitry.sources.tables import Tables
+    from tests import gml_brute as B
+
+    members = [r.asDict() for r in Tables(spark, sf_dir(folder)).gml_member.collect()]
+    _, points = B.staged(members)
+    cache = {(r[0], r[1]) for r in Tables(spark, sf_dir(folder)).elevation_sample.select("latitude", "longitude")
+             .collect()}
+    misses = {(p[-2], p[-1]) for p in points} - cache
+    resume = [(r[0], r[1]) for r in resume_elevation_lookup_query(spark, sf_dir(folder)).collect()]
+    added = {(r["latitude"], r["longitude"]) for r in elevation_cache_refresh_query(spark, sf_dir(folder)).collect()}
+    assert len(resume) == len(set(resume))
+    assert set(resume).isdisjoint(added)
+    assert set(resume) | added == misses
