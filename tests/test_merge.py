@@ -7,6 +7,7 @@ import pytest
 
 from summitry.operators.rules import UnknownRuleError
 from summitry.plans import heights, merge
+from tests.conftest import sf_dir
 from tests.tables import write_tables
 
 T0 = datetime(2026, 1, 1)
@@ -139,3 +140,38 @@ def test_areas_and_memberships(spark, smoke):
     assert areas[("kommune", "1111")]["name"] == "Annenby" and areas[("kommune", "1111")]["area_id"] > 12
     assert areas[("kommune", "9999")]["name"] == "testvik"
     assert areas[("kommune", "2222")]["name"] == "Gamleby"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_replay_keeps_one_row_per_candidate_ever(spark, folder):
+    from summitry.plans.heights import peak_candidates_query
+
+    root = sf_dir(folder)
+    t = merge.Tables(spark, root)
+    staged = {r[0] for r in t.staged_place.select("run_id").distinct().collect()}
+    ledger = {r["run_id"]: r for r in t.ingest_run.collect() if r["run_id"] in staged}
+    order = sorted(ledger, key=lambda r: (ledger[r]["started_at"] is not None, ledger[r]["started_at"], r))
+    cands = {r: {c["place_id"]: c for c in peak_candidates_query(spark, root, run_id=r).collect()} for r in order}
+    got = merge.replay_run_history_query(spark, root).collect()
+
+    def fold(s):
+        return None if s is None else s.rstrip().lower()
+
+    keys = [(r["dataset_id"], r["external_id"]) for r in got]
+    assert len(keys) == len(set(keys))
+    assert {k[1] for k in keys} == set().union(*[set(c) for c in cands.values()])
+    last = cands[order[-1]] if order else {}
+    for row in got:
+        pid = row["external_id"]
+        assert row["rule_version"] == "1.0"
+        seen = [i for i, r in enumerate(order) if pid in cands[r]]
+        source = cands[order[seen[-1]]][pid]
+        assert fold(row["name"]) == fold(source["name"])
+        assert (row["latitude"], row["longitude"], row["elevation_m"]) == \
+            (source["latitude"], source["longitude"], source["elevation_m"])
+        assert row["is_active"] == (pid in last)
+        if pid in last:
+            assert row["retired_at"] is None
+        else:
+            dropped = ledger[order[seen[-1] + 1]]
+            assert row["retired_at"] == (dropped["completed_at"] or dropped["started_at"])
