@@ -61,8 +61,12 @@ def with_group_rank(df: DataFrame, group_cols: list[str], order_cols: list, name
         order_names.append(col_name)
     numbered = with_ordinal(keyed, list(group_cols) + order_names, "_ord")
     starts = numbered.groupBy(*group_cols).agg(F.min("_ord").alias("_start"))
+    # NULL group values form one group, as in a window partition, so the join is null-safe.
+    start_keys = [f"_g{i}" for i in range(len(group_cols))]
+    starts = starts.select(*[F.col(c).alias(k) for c, k in zip(group_cols, start_keys)], "_start")
+    same_group = [numbered[c].eqNullSafe(starts[k]) for c, k in zip(group_cols, start_keys)]
     return (
-        numbered.join(starts, list(group_cols))
+        numbered.join(starts, same_group)
         .withColumn(name, (F.col("_ord") - F.col("_start") + F.lit(1)).cast("long"))
-        .drop("_ord", "_start", *order_names)
+        .drop("_ord", "_start", *start_keys, *order_names)
     )
