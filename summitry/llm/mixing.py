@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from summitry.session import cut_lineage
 
-WORD = r"[^\x20\x09-\x0D]+"
+BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 BLOCK_WORDS = 2048
 MAX_REPEATS = 3
 #: Parts of a source's order and of the schedule that are counted apart, so that no task holds a whole source.
@@ -29,6 +29,11 @@ CELLS = 4096
 GOLDEN = (math.sqrt(5) - 1) / 2
 
 
+def n_words(text: str) -> Column:
+    """How many words a column's text has; null has none."""
+    return F.coalesce(F.size(F.array_remove(F.split(text, BETWEEN_WORDS), "")), F.lit(0)).cast("long")
+
+
 def cycling_weights(sources: DataFrame, cycle: int = 3) -> DataFrame:
     """Add ``weight``: 1, 2, ... ``cycle``, repeating, by source name in code point order, null last."""
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
@@ -90,8 +95,7 @@ def mix(documents: DataFrame, weights=cycling_weights, max_repeats: int = MAX_RE
     document may have several pieces, in one slot or many; one that isn't taken, or has no words, has one row
     whose slot is null and whose words are 0. Repeated rows count as documents of their own. Null is a source.
     """
-    sized = documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                             .cast("long").alias("size"))
+    sized = documents.select("doc_id", "source", n_words("text").alias("size"))
     sized = cut_lineage(sized)
     sources = source_targets(weights(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), max_repeats)
     every = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -149,9 +153,8 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     taken = (words_taken(mix(documents, **options)).groupBy("doc_id", "source", "size")
              .agg((F.sum("taken") / F.count(F.lit(1))).cast("long").alias("_taken")).where("_taken > 0")
              .select(F.col("doc_id").alias("_id"), F.col("source").alias("_from"), F.col("size").alias("_size"), "_taken"))
-    size = F.coalesce(F.regexp_count(documents["text"], F.lit(WORD)), F.lit(0))
     same = (documents["doc_id"].eqNullSafe(taken["_id"]) & documents["source"].eqNullSafe(taken["_from"])
-            & (size == taken["_size"]))
+            & (n_words("text") == taken["_size"]))
     copies = (documents.join(taken, same)
               .withColumn("_copy", F.explode(F.expr("sequence(0, (_taken - 1) div _size)")))
               .withColumn("_words", F.expr("least(_size, _taken - _copy * _size)")))
