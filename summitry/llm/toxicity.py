@@ -10,7 +10,7 @@ faintly count as equal; a logistic curve turns the evidence into a score.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,7 +27,7 @@ CLASS_DISCOUNT = 3
 #: Difference of log-likelihoods from which a word counts.
 CLEAR = 4.0
 LETTERS = 5000
-MAX_LABELLED = 4000
+MAX_LABELLED = 1000
 KNOWN_WORDS = 500_000
 THRESHOLD = 0.7
 
@@ -44,7 +44,7 @@ class ToxicWords(dict):
         self.counts = (Counter(), Counter())
         self.totals = (Counter(), Counter())
         self.taken = (Counter(), Counter())
-        left = defaultdict(set)
+        self.before: dict[str, int] = {"": 0}
         for word, *seen in words:
             marked = f"\x02{word}\x03"
             for i in range(1, len(marked)):
@@ -53,12 +53,14 @@ class ToxicWords(dict):
                     if seen[k]:
                         self.counts[k][gram] += seen[k]
                         self.totals[k][gram[:-1]] += seen[k]
-                for start in range(1, len(gram)):
-                    left[gram[start:]].add(gram[start - 1])
+                for start in range(len(gram) - 1, -1, -1):
+                    if gram[start:] not in self.before:
+                        self.before[gram[start:]] = 0
+                        self.before[gram[start + 1:]] += 1
         for k in (0, 1):
             for gram, n in self.counts[k].items():
                 self.taken[k][gram[:-1]] += min(n, CLASS_DISCOUNT)
-        self.before = {gram: len(x) for gram, x in left.items()}
+        self.before = {gram: n for gram, n in self.before.items() if n and gram}
         self.before_total, self.before_kinds = Counter(), Counter()
         for gram, n in self.before.items():
             self.before_total[gram[:-1]] += n
