@@ -10,8 +10,10 @@ faintly count as equal; a logistic curve turns the evidence into a score.
 from __future__ import annotations
 
 import math
+import pickle
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -126,8 +128,8 @@ def logistic(evidence: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple
     return float(w[0]), float(w[1])
 
 
-def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[ToxicWords, float, float]:
-    """Fit the word models and the curve on labelled documents.
+def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> bytes:
+    """Fit the word models and the curve on labelled documents; ``_loaded`` makes them usable.
 
     ``labels`` (doc_id, toxic) must hold training rows only. At most ``max_labelled`` documents of either class
     are used, chosen by a hash of their id, so the result doesn't depend on partitions. Three quarters of them
@@ -160,19 +162,32 @@ def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
     counted = (texts.withColumn("toxic", F.col("toxic").cast("int"))
                .mapInArrow(count, "text_no long, toxic int, word string, n long")
                .withColumn("task", F.when(F.col("text_no") >= 0, F.spark_partition_id())))
-    counted = counted.groupBy("task", "text_no", "toxic", "word").agg(F.sum("n").alias("n")).toArrow()
+    counted = counted.groupBy("task", "text_no", "toxic", "word").agg(F.sum("n").alias("n"))
+    # The words of a bounded number of documents, so one task learns from them.
+    return counted.coalesce(1).mapInArrow(_fit, "model binary").first().model
+
+
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words: dict[str, list[int]] = {}
     fitted: dict[tuple, list] = {}
-    for task, text_no, toxic, word, n in zip(*(c.to_pylist() for c in counted.columns)):
-        if task is None:
-            words.setdefault(word, [0, 0])[toxic] += n
-        else:
-            fitted.setdefault((task, text_no, toxic), []).append((word, n))
+    for batch in batches:
+        for task, text_no, toxic, word, n in zip(*(c.to_pylist() for c in batch.columns)):
+            if task is None:
+                words.setdefault(word, [0, 0])[toxic] += n
+            else:
+                fitted.setdefault((task, text_no, toxic), []).append((word, n))
     model = ToxicWords((w, *n) for w, n in sorted(words.items()))
-    evidence = [math.fsum(model[w] * n for w, n in x) / sum(n for _, n in x) for _, x in sorted(fitted.items())]
-    slope, offset = logistic(np.array(evidence), np.array([k[2] for k in sorted(fitted)], dtype=float))
+    texts = sorted(fitted.items())
+    evidence = [math.fsum(model[w] * n for w, n in sorted(x)) / sum(n for _, n in x) for _, x in texts]
+    slope, offset = logistic(np.array(evidence), np.array([toxic for (_, _, toxic), _ in texts], dtype=float))
     model.clear()
-    return model, slope, offset
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((model, slope, offset))], pa.binary())], ["model"])
+
+
+@lru_cache(maxsize=1)
+def _loaded(model: bytes) -> tuple[ToxicWords, float, float]:
+    """Kept from task to task, with the words it has met."""
+    return pickle.loads(model)
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
@@ -187,7 +202,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int =
 
     @F.pandas_udf("double")
     def score(text):
-        model, slope, offset = fitted.value
+        model, slope, offset = _loaded(fitted.value)
         return 1 / (1 + np.exp(-np.clip(text.map(model.evidence) * slope + offset, -30, 30)))
 
     return (documents.withColumn("score", score("text"))
