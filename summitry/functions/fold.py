@@ -23,7 +23,7 @@ KEPT = {"Ŋ", "Ŧ"}
 def _single_folds() -> tuple[str, str]:
     """(from, to) strings for ``translate``: upper-case Latin letters with diacritics to ASCII."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
         ch = chr(cp)
         if ch != ch.upper() or ch in KEPT or ch in WIDE_FOLDS:
             continue
@@ -43,8 +43,11 @@ _FROM, _TO = _single_folds()
 
 
 def fold_key(col: Column) -> Column:
-    """Upper-case ASCII-folded form of a name (the search term built from it)."""
-    out = F.upper(col)
+    """Upper-case ASCII-folded form of a name (the search term built from it).
+
+    Letters with diacritics fold alike whether written as one character or as a letter and combining marks.
+    """
+    out = F.regexp_replace(F.upper(col), r"\p{M}+", "")
     for wide, repl in WIDE_FOLDS.items():
         out = F.replace(out, F.lit(wide), F.lit(repl))
     return F.translate(out, _FROM, _TO)

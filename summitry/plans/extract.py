@@ -124,15 +124,17 @@ def file_metadata(members: DataFrame) -> DataFrame:
         .alias("_ns"),
     ).select("extract_file", F.when(F.col("_ns") != "", spec_version(F.col("_ns"))).alias("spec_version"))
     parsed = gml.parse_features(gml.feature_rows(members), "app:datauttaksdato")
-    stamps = parsed.select("extract_file", "position",
-                           F.try_to_timestamp(field("app:datauttaksdato")).alias("ts")).filter(F.col("ts").isNotNull())
+    stamp = field("app:datauttaksdato")
+    # A time without an offset could be any moment, so it doesn't count.
+    with_offset = F.when(stamp.rlike(r"[T ]\d{2}:\d{2}.*(?:Z|[+-]\d{2}:?\d{2})\s*$"), stamp)
+    stamps = parsed.select("extract_file", "position", F.try_to_timestamp(with_offset).alias("ts")).filter(F.col("ts").isNotNull())
     first = stamps.groupBy("extract_file").agg(F.min_by("ts", "position").alias("extracted_at"))
     files = members.select("extract_file").distinct()
     return files.join(header, "extract_file", "left").join(first, "extract_file", "left").select(
         "extract_file", "spec_version", "extracted_at",
         F.when(F.col("extracted_at").isNotNull(), F.concat(
             F.col("spec_version"), F.lit(" @ "),
-            F.date_format("extracted_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"))).alias("source_version"),
+            F.date_format(F.to_utc_timestamp("extracted_at", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"))).alias("source_version"),
     )
 
 
@@ -218,7 +220,7 @@ def rejection_funnel_query(spark: SparkSession, root: str, rule_version: str = D
     rule = load_rule(t.peak_rule, rule_version)
     keys = rule.type_keys
     parsed = gml.parse_features(_features(spark, root))
-    is_admitted = F.lower(field("app:navneobjekttype")).isin(keys) if keys else F.lit(False)
+    is_admitted = F.coalesce(F.lower(field("app:navneobjekttype")).isin(keys), F.lit(False)) if keys else F.lit(False)
     feats = with_once(parsed.select("extract_file", "position", field("app:stedsnummer").alias("place_id"),
                                     is_admitted.alias("adm"), "f"),
                       {"points": F.when(F.col("adm"), ST.coordinates(ST.raw_points(), strict=False))},

@@ -224,7 +224,7 @@ def replay_run_history_query(spark: SparkSession, root: str, rule_version: str =
     for r in order:
         row = runs.filter(F.col("run_id") == F.lit(r).cast("long")).limit(1).collect()
         if not row:
-            continue
+            raise ValueError(f"run {r} has staged places but no row in the run ledger")
         now = row[0]["completed_at"] or row[0]["started_at"]
         res = merge_snapshot(t, r, rule_version, now, peak=peak)
         peak = cut_lineage(res.peak)

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_local_shared: dict[str, str] = {}
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -30,6 +31,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", "8g")
     )
     for key, value in (extra or {}).items():
@@ -48,15 +50,15 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from ``spark.checkpoint.dir``. When the session has none (a local run
-    or a test) a fresh folder is made and recorded on the session, so later
-    calls and ``DataFrame.checkpoint()`` use the same place.
+    Read from ``spark.checkpoint.dir``. Without it a local run gets a fresh folder,
+    which it keeps; on a cluster that is an error, as executors share no local folder.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="summitry-shared-")
-        spark.conf.set(CHECKPOINT_CONF, path)
     sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or _local_shared.get(sc.applicationId)
+    if not path:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        path = _local_shared[sc.applicationId] = tempfile.mkdtemp(prefix="summitry-shared-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(path, "lineage"))
     return path

@@ -86,12 +86,9 @@ def feature_schema(*fields: str) -> T.StructType:
     return T.StructType([T.StructField(STED, sted), T.StructField(CORRUPT, S)])
 
 
-WHITESPACE = " \t\r\n"
-
-
 def is_trailer(xml: Column) -> Column:
-    """The closing tag row (looks only at the head of the text)."""
-    return F.ltrim(F.substring(xml, 1, 256), F.lit(WHITESPACE)).startswith("</gml:FeatureCollection")
+    """The closing tag row."""
+    return xml.rlike(r"\A[ \t\r\n]*+</gml:FeatureCollection")
 
 
 def feature_rows(members: DataFrame) -> DataFrame:
@@ -100,18 +97,12 @@ def feature_rows(members: DataFrame) -> DataFrame:
 
 
 def spread(members: DataFrame) -> DataFrame:
-    """Spread member rows over the cluster before parsing when the scan gives too few tasks.
+    """Spread member rows over the cluster before parsing.
 
     A table written as a few large row groups reads as a few partitions, and the
-    XML parse is the CPU-heavy step; below the default parallelism the rows are
-    hash-distributed by (file, position) first. Tables already split finely are
-    left alone, so no shuffle is added at scale.
+    XML parse takes far longer than moving a row to another task.
     """
-    sc = members.sparkSession.sparkContext
-    target = sc.defaultParallelism
-    if members.rdd.getNumPartitions() >= target:
-        return members
-    return members.repartition(target * 2, "extract_file", "position")
+    return members.repartition("extract_file", "position")
 
 
 def checked_members(members: DataFrame) -> DataFrame:
@@ -120,10 +111,10 @@ def checked_members(members: DataFrame) -> DataFrame:
     A DOCTYPE in the header or a feature row that is not closed fails the job. The
     check is a filter, so it runs in the same pass as the parse and is never pruned.
     """
-    tail = F.rtrim(F.substring(F.col("xml"), -256, 256), F.lit(WHITESPACE))
+    closed = F.substring_index("xml", "</gml:featureMember>", -1).rlike(r"\A[ \t\r\n]*+\z")
     bad = (
         ((F.col("position") == 0) & F.instr(F.col("xml"), "<!DOCTYPE").cast("boolean"))
-        | ((F.col("position") > 0) & ~is_trailer(F.col("xml")) & ~tail.endswith("</gml:featureMember>"))
+        | ((F.col("position") > 0) & ~is_trailer(F.col("xml")) & ~closed)
     )
     msg = F.concat(F.lit("Refusing extract "), F.col("extract_file"), F.lit(" at position "),
                    F.col("position").cast("string"),

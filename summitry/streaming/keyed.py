@@ -49,9 +49,9 @@ def run_to_end(query) -> None:
 
 
 def table_stream(spark: SparkSession, folder: str, pattern: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files of one table: files in ``folder`` whose names match ``pattern``."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A file stream over one table: the Parquet files, or folders of them, in ``folder`` that match ``pattern``."""
+    path = os.path.join(folder, pattern if "*" in pattern else f"{pattern}*")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)

@@ -32,31 +32,25 @@ def multipoint(positions, srs="urn:ogc:def:crs:EPSG::4258"):
     return f'<app:multipunkt><gml:MultiPoint srsName="{srs}">{members}</gml:MultiPoint></app:multipunkt>'
 
 
-def feature(pid, ftype, body, kommune="3434", prio="norsk-sørsamisk", stamp="2026-08-14T06:30:56+02:00"):
+def feature(pid, ftype, body, kommune="3998", prio="norsk-nordsamisk", stamp="2025-05-17T12:00:00+02:00"):
     pid_el = f"<app:stedsnummer>{pid}</app:stedsnummer>" if pid else ""
     return (f"<gml:featureMember><app:Sted><app:oppdateringsdato>2020-01-02T03:04:05+01:00</app:oppdateringsdato>"
             f"<app:datauttaksdato>{stamp}</app:datauttaksdato>{body}<app:navneobjektgruppe>høyder"
             f"</app:navneobjektgruppe><app:navneobjekttype>{ftype}</app:navneobjekttype><app:språkprioritering>"
             f"{prio}</app:språkprioritering><app:kommune><app:Kommune><app:kommunenummer>{kommune}</app:kommunenummer>"
-            f"<app:kommunenavn>Lom</app:kommunenavn><app:fylkesnummer>34</app:fylkesnummer><app:fylkesnavn>Innlandet"
+            f"<app:kommunenavn>Kveldsdal</app:kommunenavn><app:fylkesnummer>34</app:fylkesnummer><app:fylkesnavn>Innlandet"
             f"</app:fylkesnavn></app:Kommune></app:kommune>{pid_el}</app:Sted></gml:featureMember>")
 
 
-NINE = [
-    feature("1", "fjell", point("61.636440 8.312477") + name("Galdhøpiggen")),
-    feature("2", "fjell", multipoint(["61.1 7.1", "61.2 7.2", "61.3 7.3", "61.4 7.4"]) + name("Grødnibbene"),
-            kommune="1160"),
-    feature("3", "fjell", point("63.1 10.1") + name("Undertoppen", status="undernavn")
-            + name("Korssjøvola", number="2"), kommune="5025"),
-    feature("4", "fjell", point("60.1 6.1") + point("60.2 6.2") + name("Svandalsgryvlenuten", status="sidenavn")
-            + name("Anna", status="sidenavn", number="2"), kommune="1135"),
-    feature("5", "fjell", point("64.1 12.1") + point("64.2 12.2") + name("Rihkeden", number="1")
-            + name("Rihkedetjahke", lang="sørsamisk", number="2"), prio="sørsamisk-norsk"),
-    feature("6", "fjell", point("64.5 10.5") + name("Jossavarri", lang="nordsamisk")
-            + name("Jøssundvarden", lang="norsk", number="2"), prio="norsk-nordsamisk"),
-    feature("7", "topp", point("59.1 7.9") + name("Kaldebekknuten"), kommune="4036"),
-    feature("8", "fjell", "<app:område><gml:Surface/></app:område>" + name("Romssavárit"), kommune="5501"),
-    feature("9", "adressenavn", point("60.3 5.3") + name("Alvøyvegen"), kommune="4626"),
+VALLEY = [
+    feature("kv-20", "vann", point("62.1100 9.4200") + name("Kveldsvatnet")),
+    feature("kv-21", "topp", point("62.1234 9.4321") + point("62.1300 9.4400") + name("Morgonhornet", status="sidenavn")
+            + name("Kveldshornet", number="3")),
+    feature("kv-22", "fjell", multipoint(["62.2 9.5", "62.25 9.55"]) + name("Sørfloya", number="2")
+            + name("Nordfloya", number="1"), kommune="3999"),
+    feature("kv-23", "fjell", "<app:senterlinje><gml:Curve/></app:senterlinje>" + name("Langryggen")),
+    feature("kv-24", "fjell", point("69.3 23.1") + name("Tåkefjellet", number="1")
+            + name("Mierkačohkka", lang="nordsamisk", number="2"), prio="nordsamisk-norsk"),
 ]
 
 
@@ -66,29 +60,55 @@ def members(features, file="a.gml", header=HEADER, trailer=TRAILER):
 
 
 @pytest.fixture(scope="module")
-def nine(spark):
-    return write_tables(spark, {"gml_member": members(NINE)})
+def valley(spark):
+    return write_tables(spark, {"gml_member": members(VALLEY)})
 
 
-def test_nine_features(spark, nine):
-    places = {r["place_id"]: r for r in extract.stage_extract_places_query(spark, nine).collect()}
-    assert set(places) == {"1", "2", "3", "4", "5", "6", "7", "8"}
-    assert {k: r["name"] for k, r in places.items()} == {
-        "1": "Galdhøpiggen", "2": "Grødnibbene", "3": "Korssjøvola", "4": "Svandalsgryvlenuten",
-        "5": "Rihkedetjahke", "6": "Jøssundvarden", "7": "Kaldebekknuten", "8": "Romssavárit"}
-    assert places["8"]["point_count"] == 0 and places["2"]["point_count"] == 4
+def test_staging_a_small_file(spark, valley):
+    places = {r["place_id"]: r for r in extract.stage_extract_places_query(spark, valley).collect()}
+    assert {k: (r["name"], r["point_count"]) for k, r in places.items()} == {
+        "kv-21": ("Kveldshornet", 2), "kv-22": ("Nordfloya", 2), "kv-23": ("Langryggen", 0),
+        "kv-24": ("Mierkačohkka", 1)}
     pts = {(r["place_id"], r["point_index"]): (r["latitude"], r["longitude"])
-           for r in extract.stage_extract_points_query(spark, nine).collect()}
-    assert pts[("1", 0)] == (D("61.636440"), D("8.312477"))
-    assert pts[("2", 3)] == (D("61.400000"), D("7.400000"))
-    assert len(pts) == 12
-    counts = extract.extract_staging_counts_query(spark, nine).collect()[0]
-    assert (counts["features_read"], counts["places_staged"], counts["places_without_geometry"]) == (9, 8, 1)
-    meta = extract.extract_file_metadata_query(spark, nine).collect()[0]
-    assert meta["spec_version"] == "StedsnavnForVanligBruk 20231001"
-    assert meta["source_version"] == "StedsnavnForVanligBruk 20231001 @ 2026-08-14T04:30:56Z"
-    with_roads = {r["place_id"] for r in extract.stage_extract_places_query(spark, nine, "fjell, ADRESSENAVN,").collect()}
-    assert "9" in with_roads and "7" not in with_roads
+           for r in extract.stage_extract_points_query(spark, valley).collect()}
+    assert len(pts) == 5 and pts[("kv-21", 0)] == (D("62.123400"), D("9.432100"))
+    assert pts[("kv-22", 1)] == (D("62.250000"), D("9.550000"))
+    counts = extract.extract_staging_counts_query(spark, valley).collect()[0]
+    assert (counts["features_read"], counts["places_staged"], counts["places_without_geometry"]) == (5, 4, 1)
+    lakes = {r["place_id"] for r in extract.stage_extract_places_query(spark, valley, " VANN,topp,").collect()}
+    assert lakes == {"kv-20", "kv-21"}
+
+
+def test_extract_time_needs_an_offset_and_is_told_in_utc(spark):
+    feats = [feature("t-1", "fjell", point("61.2 8.9") + name("Uten"), stamp="2025-03-04"),
+             feature("t-2", "fjell", point("61.2 8.9") + name("Uten sone"), stamp="2025-03-04T10:00:00"),
+             feature("t-3", "fjell", point("61.2 8.9") + name("Med sone"), stamp="2025-03-04T23:15:00-02:00")]
+    root = write_tables(spark, {"gml_member": members(feats)})
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Oslo")
+    try:
+        meta = extract.extract_file_metadata_query(spark, root).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert meta["source_version"] == "StedsnavnForVanligBruk 20231001 @ 2025-03-05T01:15:00Z"
+
+
+def test_place_in_two_files_is_taken_from_the_newest(spark):
+    from summitry.operators import staging
+    from summitry.plans.extract import file_metadata
+
+    old = members([feature("d-1", "fjell", point("61.4 8.1") + name("Gammel"), stamp="2025-01-01T00:00:00Z")], "b.gml")
+    new = members([feature("d-1", "fjell", point("61.4 8.1") + name("Ny"), stamp="2025-02-01T00:00:00Z")], "a.gml")
+    root = write_tables(spark, {"gml_member": old + new})
+    table = spark.read.parquet(f"{root}/gml_member.parquet")
+    staged = staging.staged_places(extract.place_rows_for(spark, root))
+    kept = staging.newest_of_each_place(staged, file_metadata(table)).collect()
+    assert [(r["place_id"], r["name"]) for r in kept] == [("d-1", "Ny")]
+
+
+def test_white_space_around_tags_of_any_length(spark):
+    far = " " * 700
+    root = write_tables(spark, {"gml_member": members([far + VALLEY[1] + far], trailer=far + TRAILER)})
+    assert [r["place_id"] for r in extract.stage_extract_places_query(spark, root).collect()] == ["kv-21"]
 
 
 def _fails(spark, feats, **kw):
@@ -103,17 +123,17 @@ def test_admitted_errors_fail_and_others_do_not(spark):
     _fails(spark, [feature("21", "fjell", point("61.1") + name("X"))])
     _fails(spark, [feature("22", "fjell", point("61.1 8.1") + name("   "))])
     _fails(spark, [feature(None, "fjell", point("61.1 8.1") + name("X"))])
-    _fails(spark, NINE, header=HEADER.replace("<gml:Feature", '<!DOCTYPE x [<!ENTITY e "y">]><gml:Feature'))
-    _fails(spark, NINE[:-1] + [NINE[-1][:-30]])
+    _fails(spark, VALLEY, header=HEADER.replace("<gml:Feature", '<!DOCTYPE x [<!ENTITY e "y">]><gml:Feature'))
+    _fails(spark, VALLEY[:-1] + [VALLEY[-1][:-30]])
     road = feature("23", "vann", point("61.1", srs="EPSG:32633") + name("  "))
-    root = write_tables(spark, {"gml_member": members([road, NINE[0]])})
-    assert [r["place_id"] for r in extract.stage_extract_places_query(spark, root).collect()] == ["1"]
+    root = write_tables(spark, {"gml_member": members([road, VALLEY[1]])})
+    assert [r["place_id"] for r in extract.stage_extract_places_query(spark, root).collect()] == ["kv-21"]
     crs = extract.crs_violations_query(spark, root).collect()
     assert [(r["place_id"], r["srs_name"]) for r in crs] == [("23", "EPSG:32633")]
 
 
 def test_bounds_and_coordinates(spark):
-    feats = [feature("30", "fjell", point("8.312477 61.636440") + name("Byttet")),
+    feats = [feature("30", "fjell", point("9.405000 62.117000") + name("Byttet")),
              feature("31", "fjell", point("61.5 8.5") + point("79.0 17.5") + name("Delvis")),
              feature("32", "fjell", point("57 4") + point("72.000000 32.0 99") + name("Kant")),
              feature("33", "Fjell", point(" 61.50  8.25 ") + name(" Polstret ", sp_status="Vedtatt"))]

@@ -89,12 +89,12 @@ def test_dedupe_and_outcomes(spark, folder):
 
 def test_hand_made_calls(spark):
     # Made-up replies covering the echo check: exact, trimmed echo, shifted, short, upper-case keys.
-    uri = "punkt?koordsys=4258&punkter=" + urllib.parse.quote("[[8.312477,61.636440],[5.000000,58.000000]]")
+    uri = "punkt?koordsys=4258&punkter=" + urllib.parse.quote("[[14.205100,66.713020],[5.000000,58.000000]]")
     ts = datetime(2026, 1, 1)
-    good = '{"koordsys":4258,"punkter":[{"datakilde":"dtm1","terreng":"Fjell","x":8.312477,"y":61.63644,"z":2468.25},{"x":5,"y":58,"z":null}]}'
-    shifted = '{"punkter":[{"x":8.322477,"y":61.636440,"z":1},{"x":5,"y":58,"z":2}]}'
-    short = '{"punkter":[{"x":8.312477,"y":61.636440,"z":1}]}'
-    upper = '{"PUNKTER":[{"X":8.3124774,"Y":61.6364404,"Z":3,"Datakilde":"dtm10"},{"X":5,"Y":58,"Z":4}]}'
+    good = '{"koordsys":4258,"punkter":[{"datakilde":"dtm1","terreng":"Fjell","x":14.2051,"y":66.71302,"z":731.4},{"x":5,"y":58,"z":null}]}'
+    shifted = '{"punkter":[{"x":14.215100,"y":66.713020,"z":1},{"x":5,"y":58,"z":2}]}'
+    short = '{"punkter":[{"x":14.205100,"y":66.713020,"z":1}]}'
+    upper = '{"PUNKTER":[{"X":14.2051004,"Y":66.7130204,"Z":3,"Datakilde":"dtm10"},{"X":5,"Y":58,"Z":4}]}'
     rows = [(1, 1, 0, 1, ts, uri, 200, good), (2, 1, 1, 1, ts, uri, 200, shifted),
             (3, 1, 2, 1, ts, uri, 200, short), (4, 1, 3, 1, ts, uri, 200, upper),
             (5, 1, 4, 1, ts, uri, 422, None), (6, 1, 5, 1, ts, uri, 503, "<html>busy</html>")]
@@ -103,9 +103,9 @@ def test_hand_made_calls(spark):
     verdict = {r["call_id"]: r["aligned"] for r in L.aligned_replies(calls).collect()}
     assert verdict == {1: True, 2: False, 3: False, 4: True}
     first = {(r["call_id"], r["point_position"]): r for r in L.aligned_replies(calls).collect()}
-    assert first[(1, 0)]["elevation"] == Decimal("2468.25") and first[(1, 0)]["source_model"] == "dtm1"
+    assert first[(1, 0)]["elevation"] == Decimal("731.40") and first[(1, 0)]["source_model"] == "dtm1"
     assert first[(1, 1)]["elevation"] is None
-    assert first[(4, 0)]["latitude"] == Decimal("61.636440") and first[(4, 0)]["source_model"] == "dtm10"
+    assert first[(4, 0)]["latitude"] == Decimal("66.713020") and first[(4, 0)]["source_model"] == "dtm10"
     out = {r["batch_no"]: (r["answered"], r["final_status"]) for r in L.call_outcomes(calls).collect()}
     assert out == {0: (True, 200), 1: (False, 200), 2: (False, 200), 3: (True, 200), 4: (False, 422), 5: (False, 503)}
 

@@ -39,31 +39,31 @@ RUNS = [(7, 1, "succeeded", RUN_START, RUN_START, "v", 1, 0, 0, 0, None)]
 
 
 @pytest.fixture(scope="module")
-def smoke(spark):
+def catalogue_root(spark):
     # Made-up places and heights covering the merge cases.
-    places = [place("smoke-high", "Høgtoppen", points=2), place("smoke-low", "Lågen"), place("smoke-sea", "Havet"),
+    places = [place("ridge", "Tretinden", points=3),
               place("p-9950", "Nittini"), place("p-10000", "Hundre"), place("p-10050", "Hundreogen"),
               place("p-tie", "Likt", points=2), place("p-depth", "Dypet"),
               place("p-rename", "NYTT NAVN"), place("p-case", "storfjellet"), place("p-back", "Tilbake"),
               place("p-move", "Flytta", mcode="1111", mname="Annenby"), place("p-nocode", "Utenkode", mcode=None,
                                                                                mname=None)]
-    points = [point("smoke-high", 0, "61.500000", "8.500000"), point("smoke-high", 1, "61.510000", "8.510000"),
-              point("smoke-low", 0, "61.520000", "8.520000"), point("smoke-sea", 0, "61.530000", "8.530000"),
+    points = [point("ridge", 0, "66.020000", "14.310000"), point("ridge", 1, "66.024000", "14.318000"),
+              point("ridge", 2, "66.029000", "14.322000"),
               point("p-9950", 0, "62.000000", "9.000000"), point("p-10000", 0, "62.100000", "9.000000"),
               point("p-10050", 0, "62.200000", "9.000000"), point("p-tie", 0, "62.300000", "9.000000"),
               point("p-tie", 1, "62.400000", "9.000000"), point("p-depth", 0, "62.500000", "9.000000"),
               point("p-rename", 0, "63.000000", "9.000000"), point("p-case", 0, "63.100000", "9.000000"),
               point("p-back", 0, "63.200000", "9.000000"), point("p-move", 0, "63.300000", "9.500000"),
               point("p-nocode", 0, "63.400000", "9.000000")]
-    samples = [sample("61.500000", "8.500000", "1000.00"), sample("61.510000", "8.510000", "1500.00"),
-               sample("61.520000", "8.520000", "50.00"), sample("61.530000", "8.530000", "-246.00", "dybdekurver"),
+    samples = [sample("66.020000", "14.310000", "811.20"), sample("66.024000", "14.318000", "1204.70"),
+               sample("66.029000", "14.322000", "1190.00"),
                sample("62.000000", "9.000000", "99.50"), sample("62.100000", "9.000000", "100.00"),
                sample("62.200000", "9.000000", "100.50"), sample("62.300000", "9.000000", "700.00"),
                sample("62.400000", "9.000000", "700.00"), sample("62.500000", "9.000000", "900.00", "Dybdekurver"),
                sample("63.000000", "9.000000", "500.00"), sample("63.100000", "9.000000", "600.00"),
                sample("63.200000", "9.000000", "700.00"), sample("63.300000", "9.500000", "800.00"),
                sample("63.400000", "9.000000", "900.00")]
-    peaks = [peak(1, "smoke-0001", "Galdhøpiggen", "61.636440", "8.312477", 2469),
+    peaks = [peak(1, "gone", "Borteberget", "67.400000", "15.200000", 640),
              peak(2, "p-rename", "Gammelt navn", "63.000000", "9.000000", 500),
              peak(3, "p-case", "Storfjellet ", "63.100000", "9.000000", 600),
              peak(4, "p-back", "Tilbake", "63.200000", "9.000000", 700, active=False),
@@ -82,33 +82,33 @@ def smoke(spark):
     return root
 
 
-def test_candidates_apply_floor_on_unrounded_height(spark, smoke):
-    got = {r["place_id"]: r for r in heights.peak_candidates_query(spark, smoke, 7, "1.0").collect()}
-    assert "p-9950" not in got and "smoke-low" not in got and "smoke-sea" not in got and "p-depth" not in got
+def test_candidates_apply_floor_on_unrounded_height(spark, catalogue_root):
+    got = {r["place_id"]: r for r in heights.peak_candidates_query(spark, catalogue_root, 7, "1.0").collect()}
+    assert "p-9950" not in got and "p-depth" not in got
     assert got["p-10000"]["elevation_m"] == 100 and got["p-10050"]["elevation_m"] == 101
-    high = got["smoke-high"]
-    assert (high["elevation_m"], high["latitude"], high["longitude"]) == (1500, D("61.510000"), D("8.510000"))
+    high = got["ridge"]
+    assert (high["elevation_m"], high["latitude"], high["longitude"]) == (1205, D("66.024000"), D("14.318000"))
     assert got["p-tie"]["latitude"] == D("62.300000")
 
 
-def test_rule_without_floor_and_padded_type(spark, smoke):
-    got = {r["place_id"] for r in heights.peak_candidates_query(spark, smoke, 7, "9.0").collect()}
-    assert {"smoke-low", "p-9950"} <= got and "smoke-sea" not in got and "p-depth" not in got
+def test_rule_without_floor_and_padded_type(spark, catalogue_root):
+    got = {r["place_id"] for r in heights.peak_candidates_query(spark, catalogue_root, 7, "9.0").collect()}
+    assert "p-9950" in got and "p-depth" not in got
 
 
-def test_unknown_rule_fails(spark, smoke):
+def test_unknown_rule_fails(spark, catalogue_root):
     with pytest.raises(UnknownRuleError):
-        heights.peak_candidates_query(spark, smoke, 7, "99.9")
+        heights.peak_candidates_query(spark, catalogue_root, 7, "99.9")
 
 
-def test_merge_actions_and_idempotence(spark, smoke):
-    res = merge.merge_snapshot(merge.Tables(spark, smoke), 7, "1.0", NOW)
+def test_merge_actions_and_idempotence(spark, catalogue_root):
+    res = merge.merge_snapshot(merge.Tables(spark, catalogue_root), 7, "1.0", NOW)
     counts = res.counts.collect()[0].asDict()
     after = {r["external_id"]: r for r in res.peak.collect()}
-    flags = {r["external_id"]: r for r in merge.M.changed_keys(merge.Tables(spark, smoke).peak, res.candidates,
+    flags = {r["external_id"]: r for r in merge.M.changed_keys(merge.Tables(spark, catalogue_root).peak, res.candidates,
                                                                "1.0").collect()}
-    assert after["smoke-0001"]["is_active"] is False and after["smoke-0001"]["retired_at"] is not None
-    assert after["smoke-high"]["peak_id"] > 7 and after["smoke-high"]["elevation_m"] == 1500
+    assert after["gone"]["is_active"] is False and after["gone"]["retired_at"] is not None
+    assert after["ridge"]["peak_id"] > 7 and after["ridge"]["elevation_m"] == 1205
     assert after["p-rename"]["name"] == "NYTT NAVN" and after["p-rename"]["peak_id"] == 2
     assert after["p-case"]["name"] == "Storfjellet " and "p-case" not in flags
     assert after["p-back"]["is_active"] is True and after["p-back"]["peak_id"] == 4 and flags["p-back"]["reactivated"]
@@ -120,23 +120,23 @@ def test_merge_actions_and_idempotence(spark, smoke):
     ids = [r["peak_id"] for r in res.peak.collect()]
     assert len(ids) == len(set(ids))
 
-    folder = write_tables(spark, {"staged_place": merge.Tables(spark, smoke).staged_place.collect(),
-                                  "staged_point": merge.Tables(spark, smoke).staged_point.collect(),
-                                  "elevation_sample": merge.Tables(spark, smoke).elevation_sample.collect(),
+    folder = write_tables(spark, {"staged_place": merge.Tables(spark, catalogue_root).staged_place.collect(),
+                                  "staged_point": merge.Tables(spark, catalogue_root).staged_point.collect(),
+                                  "elevation_sample": merge.Tables(spark, catalogue_root).elevation_sample.collect(),
                                   "peak": res.peak.collect(), "peak_rule": RULES, "ingest_run": RUNS})
     again = merge.merge_snapshot(merge.Tables(spark, folder), 7, "1.0", NOW)
     assert again.counts.collect()[0].asDict() == {"inserted": 0, "updated": 0, "retired": 0}
 
 
-def test_areas_and_memberships(spark, smoke):
+def test_areas_and_memberships(spark, catalogue_root):
     links = {(r["peak_external_id"], r["area_kind"], r["area_external_id"]): r
-             for r in merge.membership_merge_query(spark, smoke, 7, "1.0", NOW).collect()}
-    assert ("smoke-high", "kommune", "9999") in links
+             for r in merge.membership_merge_query(spark, catalogue_root, 7, "1.0", NOW).collect()}
+    assert ("ridge", "kommune", "9999") in links
     assert ("p-move", "kommune", "1111") in links and ("p-move", "kommune", "2222") not in links
     assert ("p-move", "region", None) in links
     assert not any(k[0] == "p-nocode" and k[1] == "kommune" for k in links)
-    assert ("smoke-0001", "kommune", "2222") in links
-    areas = {(r["kind"], r["external_id"]): r for r in merge.area_merge_query(spark, smoke, 7, "1.0").collect()}
+    assert ("gone", "kommune", "2222") in links
+    areas = {(r["kind"], r["external_id"]): r for r in merge.area_merge_query(spark, catalogue_root, 7, "1.0").collect()}
     assert areas[("kommune", "1111")]["name"] == "Annenby" and areas[("kommune", "1111")]["area_id"] > 12
     assert areas[("kommune", "9999")]["name"] == "testvik"
     assert areas[("kommune", "2222")]["name"] == "Gamleby"
