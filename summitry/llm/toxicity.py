@@ -164,7 +164,9 @@ def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
                .withColumn("task", F.when(F.col("text_no") >= 0, F.spark_partition_id())))
     counted = counted.groupBy("task", "text_no", "toxic", "word").agg(F.sum("n").alias("n"))
     # The words of a bounded number of documents, so one task learns from them.
-    return counted.coalesce(1).mapInArrow(_fit, "model binary").first().model
+    fitted = counted.coalesce(1).mapInArrow(_fit, "model binary").first()
+    # Without labelled documents there may be no task at all; then nothing is toxic.
+    return fitted.model if fitted else next(_fit(iter(())))["model"][0].as_py()
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
