@@ -81,7 +81,10 @@ class ToxicWords(dict):
         return (own + DISCOUNT * self.before_kinds[context] * self.shared(gram[1:])) / total
 
     def ratio(self, gram: str) -> float:
-        shared, context, logs = self.shared(gram[1:]), gram[:-1], []
+        context = gram[:-1]
+        if context not in self.totals[0] and context not in self.totals[1]:
+            return 0.0  # both classes leave the letter to the shared model
+        shared, logs = self.shared(gram[1:]), []
         for k in (0, 1):
             total = self.totals[k].get(context, 0)
             own = max(self.counts[k].get(gram, 0) - CLASS_DISCOUNT, 0)
