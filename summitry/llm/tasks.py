@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 _sent: set[str] = set()
+_kept: dict[tuple, Any] = {}
 
 
 def send_package(spark: SparkSession) -> None:
@@ -28,6 +30,17 @@ def send_package(spark: SparkSession) -> None:
     _sent.add(context.applicationId)
 
 
+def kept(key: tuple, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, kept in this Python process from task to task until another key is asked for.
+
+    Processes outlive their stage, so the models of several stages would otherwise add up in an executor's memory.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 @contextmanager
 def freed_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete each job's shuffle files as soon as it ends, for steps that are checkpointed or written."""

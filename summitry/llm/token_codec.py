@@ -10,8 +10,8 @@ Ids get a canonical Huffman code of limited length from their counts in all docu
 
 from __future__ import annotations
 
+import hashlib
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from summitry.llm.tasks import freed_shuffles, send_package
+from summitry.llm.tasks import freed_shuffles, kept, send_package
 from summitry.session import cut_lineage, new_location
 
 MAX_BITS = 20
@@ -67,17 +67,6 @@ class PieceEncoder:
                 for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
-_encoders: dict[int, PieceEncoder] = {}
-
-
-def _encoder(tokenizer_json: str) -> PieceEncoder:
-    """One encoder per Python process and tokenizer, kept from task to task."""
-    key = zlib.crc32(tokenizer_json.encode())
-    if key not in _encoders:
-        _encoders[key] = PieceEncoder(tokenizer_json)
-    return _encoders[key]
-
-
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
     """Bits for each symbol in the best prefix code without codes over ``max_bits``; 0 for a count of 0.
 
@@ -167,10 +156,11 @@ def write_token_blocks(documents: DataFrame, tokenizer_json: str, end_id: int, p
     spark = documents.sparkSession
     send_package(spark)
     known = spark.sparkContext.broadcast(tokenizer_json)
+    key = ("token ids", hashlib.sha256(tokenizer_json.encode()).hexdigest())
     end = np.array([end_id], dtype=np.uint32).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(known.value)
+        encoder = kept(key, lambda: PieceEncoder(known.value))
         for batch in batches:
             for some in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
                 ids = [x + end for x in encoder([t or "" for t in some["text"].to_pylist()])]

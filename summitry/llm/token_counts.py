@@ -7,6 +7,7 @@ and a word of any length takes time in proportion to n log n.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import os
@@ -17,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from summitry.llm.tasks import send_package
+from summitry.llm.tasks import kept, send_package
 
 TOKEN_LIMIT = 2048
 KNOWN_PIECES = 1_000_000
@@ -92,9 +93,6 @@ class TokenCounter(dict):
         return sum(map(self.__getitem__, text.split(" "))) if text else 0
 
 
-_counters: dict[int, TokenCounter] = {}
-
-
 def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Add ``n_tokens`` to every document; null and empty texts have 0, and other columns stay.
 
@@ -104,15 +102,13 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
     spark = documents.sparkSession
     send_package(spark)
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-        tokenizer = spark.sparkContext.broadcast(f.read())
+        spec = f.read()
+    key = ("token counts", hashlib.sha256(spec.encode()).hexdigest())
+    tokenizer = spark.sparkContext.broadcast(spec)
 
     @F.pandas_udf("long")
     def count(text: pd.Series) -> pd.Series:
-        # One counter per Python process and tokenizer, kept from task to task.
-        key = hash(tokenizer.value)
-        if key not in _counters:
-            _counters[key] = TokenCounter(tokenizer.value)
-        return text.map(_counters[key].count)
+        return text.map(kept(key, lambda: TokenCounter(tokenizer.value)).count)
 
     return documents.withColumn("n_tokens", count(F.coalesce("text", F.lit(""))))
 

@@ -9,18 +9,18 @@ faintly count as equal; a logistic curve turns the evidence into a score.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import pickle
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from summitry.llm.tasks import send_package
+from summitry.llm.tasks import kept, send_package
 
 ORDER = 8
 #: What the shared model takes from every count of its own and of a class; counts of a class up to it say nothing.
@@ -62,6 +62,8 @@ class ToxicWords(dict):
         for k in (0, 1):
             for gram, n in self.counts[k].items():
                 self.taken[k][gram[:-1]] += min(n, CLASS_DISCOUNT)
+        # What the discount takes whole needn't be kept; most letter runs are that rare.
+        self.counts = tuple({gram: n for gram, n in c.items() if n > CLASS_DISCOUNT} for c in self.counts)
         self.before = {gram: n for gram, n in self.before.items() if n and gram}
         self.before_total, self.before_kinds = Counter(), Counter()
         for gram, n in self.before.items():
@@ -132,7 +134,7 @@ def logistic(evidence: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple
 
 
 def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> bytes:
-    """Fit the word models and the curve on labelled documents; ``_loaded`` makes them usable.
+    """Fit the word models and the curve on labelled documents; ``pickle.loads`` makes them usable.
 
     ``labels`` (doc_id, toxic) must hold training rows only. At most ``max_labelled`` documents of either class
     are used, chosen by a hash of their id, so the result doesn't depend on partitions. Three quarters of them
@@ -189,12 +191,6 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((model, slope, offset))], pa.binary())], ["model"])
 
 
-@lru_cache(maxsize=1)
-def _loaded(model: bytes) -> tuple[ToxicWords, float, float]:
-    """Kept from task to task, with the words it has met."""
-    return pickle.loads(model)
-
-
 def score_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
                    threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from ``threshold``) to every document; its other columns stay.
@@ -203,11 +199,13 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int =
     ``score`` or ``predicted`` are replaced.
     """
     send_package(documents.sparkSession)
-    fitted = documents.sparkSession.sparkContext.broadcast(train(documents, labels, max_labelled))
+    model = train(documents, labels, max_labelled)
+    key = ("toxicity", hashlib.sha256(model).hexdigest())
+    fitted = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(text):
-        model, slope, offset = _loaded(fitted.value)
+        model, slope, offset = kept(key, lambda: pickle.loads(fitted.value))
         return 1 / (1 + np.exp(-np.clip(text.map(model.evidence) * slope + offset, -30, 30)))
 
     return (documents.withColumn("score", score("text"))
