@@ -34,6 +34,12 @@ KNOWN_WORDS = 500_000
 THRESHOLD = 0.7
 
 
+def letter_runs(word: str) -> list[str]:
+    """Each letter of a word, and its end, with up to ``ORDER`` - 1 letters before it."""
+    marked = f"\x02{word}\x03"
+    return [marked[max(0, i - ORDER + 1): i + 1] for i in range(1, len(marked))]
+
+
 class ToxicWords(dict):
     """Maps a word to log P(word | toxic) - log P(word | ordinary), or to 0 if that is less than ``CLEAR`` either way.
 
@@ -43,28 +49,38 @@ class ToxicWords(dict):
     def __init__(self, words: Iterable[tuple[str, int, int]]):
         """``words``: (word, count in ordinary texts, count in toxic texts)."""
         super().__init__()
-        self.counts = (Counter(), Counter())
-        self.totals = (Counter(), Counter())
-        self.taken = (Counter(), Counter())
-        self.before: dict[str, int] = {"": 0}
+        words = list(words)
+        counts = (Counter(), Counter())
         for word, *seen in words:
-            marked = f"\x02{word}\x03"
-            for i in range(1, len(marked)):
-                gram = marked[max(0, i - ORDER + 1): i + 1]
+            for gram in letter_runs(word):
                 for k in (0, 1):
                     if seen[k]:
-                        self.counts[k][gram] += seen[k]
-                        self.totals[k][gram[:-1]] += seen[k]
-                for start in range(len(gram) - 1, -1, -1):
-                    if gram[start:] not in self.before:
-                        self.before[gram[start:]] = 0
-                        self.before[gram[start + 1:]] += 1
+                        counts[k][gram] += seen[k]
+        # Where the discount takes all that a class has seen after some letters, it leaves the next one to the shared
+        # model. That holds for most letters by far, so only the others are kept.
+        self.counts = tuple({gram: n for gram, n in c.items() if n > CLASS_DISCOUNT} for c in counts)
+        self.totals, self.taken = (Counter(), Counter()), (Counter(), Counter())
         for k in (0, 1):
-            for gram, n in self.counts[k].items():
-                self.taken[k][gram[:-1]] += min(n, CLASS_DISCOUNT)
-        # What the discount takes whole needn't be kept; most letter runs are that rare.
-        self.counts = tuple({gram: n for gram, n in c.items() if n > CLASS_DISCOUNT} for c in self.counts)
-        self.before = {gram: n for gram, n in self.before.items() if n and gram}
+            contexts = {gram[:-1] for gram in self.counts[k]}
+            for gram, n in counts[k].items():
+                if (context := gram[:-1]) in contexts:
+                    self.totals[k][context] += n
+                    self.taken[k][context] += min(n, CLASS_DISCOUNT)
+        del counts
+        self.telling = {*self.totals[0], *self.totals[1]}
+
+        # The shared model is asked after the last letters of those contexts alone.
+        asked = {context[i:] for context in self.telling for i in range(1, len(context) + 1)}
+        longer: set[str] = set()
+        self.before = Counter()
+        for word, *_ in words:
+            for gram in letter_runs(word):
+                for start in range(len(gram) - 2, -1, -1):
+                    if gram[start + 1:-1] not in asked:
+                        break
+                    if gram[start:] not in longer:
+                        longer.add(gram[start:])
+                        self.before[gram[start + 1:]] += 1
         self.before_total, self.before_kinds = Counter(), Counter()
         for gram, n in self.before.items():
             self.before_total[gram[:-1]] += n
@@ -83,10 +99,8 @@ class ToxicWords(dict):
         return (own + DISCOUNT * self.before_kinds[context] * self.shared(gram[1:])) / total
 
     def ratio(self, gram: str) -> float:
-        context = gram[:-1]
-        if context not in self.totals[0] and context not in self.totals[1]:
-            return 0.0  # both classes leave the letter to the shared model
-        shared, logs = self.shared(gram[1:]), []
+        """log P(last letter | toxic, those before it) - log P(last letter | ordinary, those before it)."""
+        context, shared, logs = gram[:-1], self.shared(gram[1:]), []
         for k in (0, 1):
             total = self.totals[k].get(context, 0)
             own = max(self.counts[k].get(gram, 0) - CLASS_DISCOUNT, 0)
@@ -97,12 +111,12 @@ class ToxicWords(dict):
         if len(self) >= KNOWN_WORDS:
             self.clear()
             self.grams.clear()
-        marked, total = f"\x02{word}\x03", 0.0
-        for i in range(1, len(marked)):
-            gram = marked[max(0, i - ORDER + 1): i + 1]
-            if gram not in self.grams:
-                self.grams[gram] = self.ratio(gram)
-            total += self.grams[gram]
+        total = 0.0
+        for gram in letter_runs(word):
+            if gram[:-1] in self.telling:
+                if gram not in self.grams:
+                    self.grams[gram] = self.ratio(gram)
+                total += self.grams[gram]
         total = total if abs(total) >= CLEAR else 0.0
         if len(word) < 100:
             self[word] = total
