@@ -188,13 +188,15 @@ def _answers_for(pdf, body: str):
     return out
 
 
-def ask_service(batches: DataFrame, call, max_attempts: int = MAX_ATTEMPTS, wait=None) -> DataFrame:
+def ask_service(batches: DataFrame, call, max_attempts: int = MAX_ATTEMPTS, wait=None,
+                required: bool = False) -> DataFrame:
     """Ask the height service once per batch, retrying transient failures, and keep aligned answers.
 
     ``call(request_uri) -> (status, body)`` performs one request; it may raise
     ``TimeoutError`` or ``ConnectionError``, which count as transient. Each batch
     (at most 50 rows) is one pandas group, so requests run in parallel across
-    tasks; a batch that fails for good yields nothing and stays a cache miss.
+    tasks; a batch that fails for good yields nothing and stays a cache miss, or
+    is an error if answers are ``required``.
     """
     import time
 
@@ -222,6 +224,8 @@ def ask_service(batches: DataFrame, call, max_attempts: int = MAX_ATTEMPTS, wait
                 break
             if attempt < max_attempts:
                 pause(attempt)
+        if answers is None and required:
+            raise RuntimeError(f"The height service gave no usable answer for {uri}")
         rows = answers or []
         return pd.DataFrame(rows, columns=["latitude", "longitude", "elevation", "source_model", "terrain"])
 
@@ -239,9 +243,12 @@ def replayed_answers(calls: DataFrame):
 
 
 def live_answers(call, max_attempts: int = MAX_ATTEMPTS, wait=None):
-    """An answer source that asks the service through ``call`` for every batch."""
+    """An answer source that asks the service through ``call`` for every batch.
+
+    A batch without an answer is an error: places that lost their height would otherwise be retired.
+    """
     def answer(batches: DataFrame) -> DataFrame:
-        return ask_service(batches, call, max_attempts, wait)
+        return ask_service(batches, call, max_attempts, wait, required=True)
 
     return answer
 

@@ -157,6 +157,15 @@ def test_live_asks_retry_and_reject(spark):
     assert got[(Decimal("60.000000"), Decimal("6.000000"))]["elevation"] == Decimal("66.00")
 
 
+def test_refresh_answers_fail_when_the_service_gives_up(spark):
+    df = spark.createDataFrame([(Decimal(f"{lat}.000000"), Decimal("5.000000")) for lat in (60, 62)],
+                               "latitude decimal(9,6), longitude decimal(9,6)")
+    answer = L.live_answers(FakeService(), wait=lambda attempt: None)
+    assert answer(L.lookup_batches(df.where("latitude = 60"), 1)).count() == 1
+    with pytest.raises(Exception, match="no usable answer"):
+        answer(L.lookup_batches(df, 1)).collect()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_lookup_summary_counts(spark, folder):
     import math
