@@ -135,6 +135,18 @@ def test_language_model_counts_and_beats_the_base(documents):
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+def test_rare_words_have_the_class_of_their_neighbours(spark):
+    draw = random.Random(3)
+    texts = [" ".join(f"the {kind}{draw.randrange(200)} {verb}" for kind, verb in draw.choices([("cat", "runs"), ("sea", "shines")], k=20))
+             for _ in range(100)]
+    new = ["the cat7 runs", "the cat7 shines", "the sea7 shines", "the sea7 runs"]
+    documents = spark.createDataFrame(list(enumerate(texts + new)), "doc_id long, text string").repartition(3)
+    # Of the frequent words only two tell the kinds apart, so the others must find their class by their neighbours.
+    found = {r.doc_id - 100: r.score for r in class_lm.score_documents(
+        documents, F.col("doc_id") >= 100, classed_words=20, classes=6, nearby=100).collect()}
+    assert found[0] > found[1] + 0.5 and found[2] > found[3] + 0.5
+
+
 def test_neighbours_equal_brute_force(spark):
     vectors = np.random.default_rng(1).normal(size=(300, 12))
     table = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(400 + i, vectors[0].tolist()) for i in range(9)]
