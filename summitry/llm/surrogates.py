@@ -23,13 +23,29 @@ SYLLABLES = "ba den fo gar hol jen kas lin mor nel pin ras sten tov ven wal".spl
 
 _NAME = r"\p{L}[\p{L}'’-]*+"
 _ALL_TITLES = "|".join(t for x in TITLES.values() for t in x)
+#: Access keys and tokens by the start that tells their kind, which surrogates keep, and the rest.
+KEYS = [("A[KS]IA", "[0-9A-Z]{16}"), ("gh[pousr]_", "[0-9A-Za-z]{36,255}"), ("github_pat_", r"\w{22,255}"),
+        ("glpat-", r"[\w-]{20,255}"), ("xox[abeoprs]-", "[0-9A-Za-z-]{10,255}"), ("AIza", r"[\w-]{35}"),
+        ("[rs]k_(?:live|test)_", "[0-9A-Za-z]{16,255}"), ("sk-", r"(?=[A-Za-z_-]*+\d)[\w-]{20,255}"),
+        ("eyJ", r"[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}+")]
+#: Phone numbers as written within a country.
+NATIONAL = [
+    r"(?:1[ .-])?[2-9]\d{2}(?:-[2-9]\d{2}-|\.[2-9]\d{2}\.| [2-9]\d{2}[ -])\d{4}",
+    r"0[1-9]\d{1,4}[ /-]\d{5,8}", r"0[1-9]\d{0,4}[ /-]\d{3,4}[ -]\d{3,4}", r"0[1-9](?:(?: \d{2}){4}|(?:\.\d{2}){4}|(?:-\d{2}){4})",
+    r"0[1-9]\d{1,3}[ /-]\d{2,3}(?: \d{2,3}){2,3}", r"0(?:7\d{9}|1[567]\d{8,9})", r"00[1-9]\d{0,2}(?:[ /-]\d{2,8}){2,4}"]
 #: Each starts where a run of its characters starts, so that long runs are read once.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
+    # Addresses in use have four digits in their first group; without "::" there are eight groups.
+    "ipv6": r"(?<![\p{L}\p{N}:])(?=[a-fA-F:]*+\d)[0-9a-fA-F]{4}(?:(?::[0-9a-fA-F]{1,4}){7}"
+            r"|(?::[0-9a-fA-F]{1,4}){0,6}::(?:[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4}){0,5})?)(?!:?[\p{L}\p{N}])",
+    "key": rf"(?<![\p{{L}}\p{{N}}_-])(?:{'|'.join(a + b for a, b in KEYS)})(?![\p{{L}}\p{{N}}_])",
     "secret": r"(?<![\p{L}\p{N}])(?=[a-fA-F]*+\d)[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d)",
-    "number": r"(?<![\d.,])\d{3}-\d{2}-\d{4}(?![\d-])|(?<![\d.,])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
+    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d)|"
+             rf"(?<![\p{{L}}\p{{N}}+])(?<!\d[./-])(?:{'|'.join(NATIONAL)})(?![./-]?\d)(?!\p{{L}})",
+    "number": r"(?<![\d.,])\d{3}-\d{2}-\d{4}(?![\d-])|(?<![\d.,])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)"
+              r"|(?<![\d.,])3\d{3}[ -]\d{6}[ -]\d{4,5}(?![\d-])",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "name": rf"(?<![\p{{L}}])(?:{_ALL_TITLES})\.? \p{{Lu}}{_NAME}(?: \p{{Lu}}{_NAME})?",
 }
@@ -42,7 +58,7 @@ MOST_ATTEMPTS = 40
 
 def _type(entity: Column) -> Column:
     kind = F.lit("number")
-    for name in ("phone", "secret", "ip", "iban", "name", "email"):
+    for name in ("phone", "secret", "key", "ip", "ipv6", "iban", "name", "email"):
         kind = F.when(F.regexp_like(entity, F.lit(f"^(?:{PATTERNS[name]})$")), name).otherwise(kind)
     return kind
 
@@ -84,10 +100,14 @@ def _surrogate(kind: Column, entity: Column, seed: Column) -> Column:
     latin = F.concat(title, F.when(F.instr(rest, " ") > 0, F.concat(given, F.lit(" "), family)).otherwise(family))
     name = F.when(F.regexp_like(rest, F.lit(r"^[\p{IsLatin}' ’-]+$")), latin).otherwise(F.concat(title, _same_format(rest, seed)))
     octets = F.concat_ws(".", F.lit("10"), *(F.conv(F.substring(seed, i, 2), 16, 10) for i in (1, 3, 5)))
+    groups = F.regexp_replace(F.concat(F.lit("fd"), F.substring(seed, 1, 30)), "(.{4})(?=.)", "$1:")
+    start = F.regexp_extract(entity, f"^(?:{'|'.join(a for a, _ in KEYS)})", 0)
+    access = F.concat(start, _same_format(F.substring(entity, F.length(start) + 1, F.length(entity)), seed))
     hexadecimal = F.substring(F.concat(seed, F.sha2(seed, 256)), F.lit(1), F.length(entity))
     ending = F.regexp_extract(entity, r"\.[^.]+$", 0)
     address = F.concat(_same_format(F.substring(entity, F.lit(1), F.length(entity) - F.length(ending)), seed), ending)
     return (F.when(kind == "name", name).when(kind == "ip", octets).when(kind == "email", address)
+            .when(kind == "ipv6", groups).when(kind == "key", access)
             .when(kind == "secret", F.when(entity == F.upper(entity), F.upper(hexadecimal)).otherwise(hexadecimal))
             .when(kind == "iban", F.concat(F.substring(entity, 1, 2), _same_format(F.substring(entity, F.lit(3), F.length(entity)), seed)))
             .otherwise(_same_format(entity, seed)))
@@ -114,11 +134,11 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in ``text``, and add ``n_replaced``; other columns and texts without any stay unchanged.
 
-    Found are mail and network addresses, phone, card, account and social security numbers, secrets in hexadecimal, and
-    names after a title. A null text stays null.
+    Found are mail and network addresses, phone, card, account and social security numbers, secrets in hexadecimal, access
+    keys of common services, and names after a title. A null text stays null.
     """
     # Without any of these a text has no entity; looking for them is much cheaper than matching the patterns.
-    possible = F.regexp_like("text", F.lit("[0-9@]"))
+    possible = F.regexp_like("text", F.lit(f"[0-9@]|{'|'.join(a for a, _ in KEYS)}"))
     for title in (t for titles in TITLES.values() for t in titles):
         possible |= F.contains("text", F.lit(f"{title} ")) | F.contains("text", F.lit(f"{title}. "))
     # "Outer" adds no filter on the matches, for which they would be looked for twice.

@@ -183,6 +183,23 @@ def test_surrogates_keep_identity_and_format(spark):
     assert "hall.example" not in new[1, 4] and new[2, 3][-19:].replace(" ", "").isdigit() and "4000 1234" not in new[2, 3]
 
 
+def test_personal_numbers_and_keys_are_told_from_others(spark):
+    # All invented; the keys are letters and digits in a row, and open nothing.
+    run = "abcdefghij0123456789ABCDEFGHIJ0123456789"
+    private = ["415-555-2671", "415.555.2671", "415 555 2671", "1-415-555-2671", "030 1234567", "0171-2345678", "020 7946 0958",
+               "01 23 45 67 89", "089/1234567", "07911123456", "0049 30 1234567", "3782 822463 10005", "3782-822463-10005",
+               "2001:db8::8a2e:370:7334", "fe80::1", "2001:0db8:85a3:0000:0000:8a2e:0370:7334", "AKIA" + "ABCDEFGHIJKLMNOP",
+               "ghp_" + run[:36], "sk_live_" + run[:24], "xoxb-" + run[:20], "AIza" + run[:35], "glpat-" + run[:20],
+               "eyJ" + run + ".eyJ" + run + "." + run]
+    other = ["2024-01-02", "01.02.2024 12:30", "01-02-2024", "12:30:45", "x[1::2]", "std::vector", "face::add", "3.14159", "1,234,567.89",
+             "version 10.2.1", "0-13-110362-8", "0131103628", "978-0-13-110362-7", "1990-2005", "100 200 300", "sk-learn-is-a-python-library",
+             "0.123456789", "pages 415-555", "00:01:02"]
+    texts = [(i, f"See {x}, please.") for i, x in enumerate(private + other)]
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), "key").collect()}
+    assert [x for i, x in enumerate(private) if found[i].n_replaced != 1 or x in found[i].text or found[i].text[-9:] != ", please."] == []
+    assert [x for i, x in enumerate(other, len(private)) if found[i].text != texts[i][1]] == []
+
+
 def test_main_text_without_its_surroundings():
     # An invented page; the labeller has only seen composed ones.
     page = ("<body><div id='header'><a href='/'>Home</a></div><div class='entry-content'><h1>Fish &amp; chips</h1><p>A first"
