@@ -183,6 +183,19 @@ def test_surrogates_keep_identity_and_format(spark):
     assert "hall.example" not in new[1, 4] and new[2, 3][-19:].replace(" ", "").isdigit() and "4000 1234" not in new[2, 3]
 
 
+def test_surrogates_follow_a_person_through_a_text(spark):
+    # Invented people.
+    texts = [(1, "Mr. Tom Hall came. Tom Hall left. Mr. Hall slept. Hall's dog, Tom's cat."), (2, "Dr. Tim Hall, Mrs. Ann O'Brien; O'Brien"),
+             (3, "The Hall was empty in 2024."), (4, "Mr. Tom.Hall@example.org")]
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), "key").collect()}
+    given, family = found[1].text.split()[1:3]
+    assert found[1].text == f"Mr. {given} {family} came. {given} {family} left. Mr. {family} slept. {family}'s dog, {given}'s cat."
+    assert found[1].n_replaced == 5 and found[2].n_replaced == 3 and {given, family}.isdisjoint({"Tom", "Hall"})
+    other = found[2].text.replace(",", "").replace(";", "").split()
+    assert other[2] == family and other[1] != given and other[5] == other[6] != "O'Brien"
+    assert found[3].text == texts[2][1] and "Hall" not in found[4].text and found[4].n_replaced == 1
+
+
 def test_personal_numbers_and_keys_are_told_from_others(spark):
     # All invented; the keys are letters and digits in a row, and open nothing.
     run = "abcdefghij0123456789ABCDEFGHIJ0123456789"
