@@ -11,8 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from summitry.llm import (class_lm, decontaminate, jaccard_join, main_text, mixing, surrogates, token_codec, token_counts,
-                          toxicity, vector_graph)
+from summitry.llm import (class_lm, decontaminate, html_blocks, jaccard_join, main_text, mixing, surrogates, token_codec,
+                          token_counts, toxicity, vector_graph)
 from summitry.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, source string, score string, items string"
@@ -223,3 +223,8 @@ def test_main_text_without_its_surroundings():
     found = [(b, b.text) for b in main_text.blocks(page)]
     kept = [t for (_, t), keep in zip(found, labeller([main_text.features(found)])[0]) if keep]
     assert kept == ["Fish & chips", "A first paragraph of words.", "And a second one."]
+
+
+def test_text_after_a_self_closing_drawing_stays():
+    page = "<p>Before <svg class='icon'/> and after.</p><svg viewBox='0 0 1 1'><path d='M0'/><text>drawn</text></svg><p>The end.</p>"
+    assert [b.text for b in html_blocks.blocks(page)] == ["Before and after.", "The end."]
