@@ -29,7 +29,7 @@ CLASS_DISCOUNT = 3
 #: Difference of log-likelihoods from which a word counts.
 CLEAR = 4.0
 LETTERS = 5000
-MAX_LABELLED = 1000
+MAX_LABELLED = 4000
 KNOWN_WORDS = 500_000
 THRESHOLD = 0.7
 

@@ -171,6 +171,17 @@ def test_toxic_words_are_learnt_and_others_left_alone(spark):
     assert all(found[i] == (i % 4 == 0) for i in range(300, 400)) and found[900] == found[901] == 0
 
 
+def test_rare_toxic_words_are_learnt_from_many_labels(spark):
+    draw = random.Random(5)
+    plain = [f"word{i}" for i in range(60)]
+    # Invented words; one toxic text in 250 has the rare one.
+    texts = [(i, " ".join(draw.choices(plain, k=8) + (["zilfrop"] if i % 500 == 0 else ["grumbak"]) * (i % 2 == 0))) for i in range(6000)]
+    texts.append((9000, "word1 zilfrop word2"))
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(6000)], "doc_id long, toxic int")
+    assert toxicity.score_toxicity(documents, labels).where("doc_id = 9000").first().predicted == 1
+
+
 def test_surrogates_keep_identity_and_format(spark):
     # Invented people, addresses and numbers.
     texts = [(1, "Mr. Tom Hall, 81.2.3.4, tom@hall.example.org. Mr. Tom Hall!"), (2, "Frau Berg or Mr. Tom Hall? 4000 1234 5678 9010"),
