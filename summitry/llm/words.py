@@ -14,6 +14,9 @@ import pyarrow as pa
 _SPACES = [32, *range(9, 14)]
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[_SPACES] = False
+#: As a second way to cut texts: words of ASCII letters, digits and all other characters beyond ASCII.
+LETTERS_AND_DIGITS = np.arange(256) >= 128
+LETTERS_AND_DIGITS[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -46,10 +49,11 @@ class _Powers:
         return cls.up[:n], cls.down[:n]
 
 
-def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def word_hashes(texts: pa.Array, is_word: np.ndarray = _IS_WORD) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, offsets, hashes) for slices of about a megabyte; a longer text is a slice of its own.
 
     The words of row ``first + i`` are ``hashes[offsets[i]:offsets[i + 1]]``, in text order. Null counts as empty.
+    ``is_word`` says for each byte whether it belongs to words.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -62,15 +66,15 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + _SLICE_BYTES, "right")) - 1)
         last = min(last, len(texts))
-        yield first, *_hash_slice(data[ends[first]:ends[last]], ends[first:last + 1] - ends[first])
+        yield first, *_hash_slice(data[ends[first]:ends[last]], ends[first:last + 1] - ends[first], is_word)
         first = last
 
 
-def _hash_slice(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_slice(data: np.ndarray, rows: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(data)
     if not n:
         return np.zeros(len(rows), dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    inside = _IS_WORD[data]
+    inside = is_word[data]
     cut = np.zeros(n + 1, dtype=bool)
     cut[rows] = True
     begins, ends = inside.copy(), inside.copy()
