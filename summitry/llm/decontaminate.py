@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from summitry.functions.once import with_once
 from summitry.session import cut_lineage
 
 #: What separates words once A-Z are in lower case: ASCII characters other than letters and digits.
@@ -17,6 +18,8 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
 #: Windows sent to every task at most; a larger benchmark is matched by a shuffle of hashes instead.
 BROADCAST_WINDOWS = 2_000_000
+#: Words of a text whose windows are worked out at once, so that the longest texts take no more memory than others.
+PIECE_WORDS = 4096
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -63,23 +66,29 @@ def find_hits(documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WO
     n_windows, short = windows.agg(
         F.count(F.lit(1)), F.collect_set(F.when(F.size("passage") < width, F.size("passage")))).first()
     widths = sorted({width, *short})
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of("text").alias("words"))
+    split = with_once(documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")),
+                      {"words": words_of("text")}, ["doc_id", "text_hash"])
+    # A piece has the words after it that windows reach into.
+    before = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(PIECE_WORDS))
+    texts = split.select("doc_id", "text_hash", "words", F.explode(before).alias("before")).withColumn(
+        "words", F.slice("words", F.col("before") + 1, F.lit(PIECE_WORDS + width - 1)))
     if n_windows <= BROADCAST_WINDOWS:
         # The windows are a column before they are exploded, and "outer" adds no filter on them: so they are worked
         # out once, and the step from window to match is compiled code that refers to the words without copying them.
         seen = (texts.withColumn("windows", _windows(F.col("words"), widths))
-                .select("doc_id", "text_hash", "words", F.explode_outer("windows").alias("at")))
+                .select("doc_id", "text_hash", "before", "words", F.explode_outer("windows").alias("at")))
         found = (seen.join(F.broadcast(windows),
                            (F.col("at.hash") == F.col("hash")) & _same_words(
                                F.slice("words", F.col("at.start"), F.col("at.width")), F.col("passage"))))
     else:
         # A shuffled row must not carry its whole text, so it has just its own words to verify.
-        seen = texts.select("doc_id", "text_hash", F.explode(F.transform(_windows(F.col("words"), widths), lambda at: F.struct(
+        seen = texts.select("doc_id", "text_hash", "before", F.explode(F.transform(_windows(F.col("words"), widths), lambda at: F.struct(
             at.start.alias("start"), at.width.alias("width"), at.hash.alias("hash"),
             F.slice("words", at.start, at.width).alias("words")))).alias("at"))
         found = seen.join(windows, (F.col("at.hash") == F.col("hash")) & _same_words(F.col("at.words"), F.col("passage")))
+    start = F.col("before") + F.col("at.start")
     spans = found.select("doc_id", "text_hash", "items",
-                         F.struct(F.col("at.start").alias("start"), (F.col("at.start") + F.col("at.width")).alias("end")).alias("span"))
+                         F.struct(start.alias("start"), (start + F.col("at.width")).alias("end")).alias("span"))
     grouped = spans.groupBy("doc_id", "text_hash").agg(
         F.array_sort(F.collect_set("span")).alias("spans"),
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))

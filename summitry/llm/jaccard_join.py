@@ -188,11 +188,11 @@ def keep_one_of_each(documents: DataFrame, size: int = 5, share: float = 0.8) ->
     """
     found = near_duplicates(documents, size, share)
     kept = found.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("at"))
-    kept = (kept.select("at.*").union(found.where("n_shingles = 0").select("doc_id", "text_hash"))
-            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    hashed = documents.withColumn("_text_hash", F.xxhash64("text"))
-    return (hashed.join(kept, hashed["doc_id"].eqNullSafe(kept["_id"]) & (hashed["_text_hash"] == kept["_hash"]), "left_semi")
-            .dropDuplicates(["doc_id", "_text_hash"]).select(*documents.columns))
+    kept = kept.select("at.*").union(found.where("n_shingles = 0").select("doc_id", "text_hash")).distinct()
+    # As one column, the documents' own columns can't be taken for others.
+    rows = documents.select(F.struct(*documents.columns).alias("document"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    return (rows.join(kept, rows["id"].eqNullSafe(kept["doc_id"]) & (rows["hash"] == kept["text_hash"]), "left_semi")
+            .dropDuplicates(["id", "hash"]).select("document.*"))
 
 
 def jaccard_join_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -147,22 +147,17 @@ def words_taken(mixed: DataFrame) -> DataFrame:
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The documents that a mix holds, each as often as it is taken, with the columns of ``documents``.
 
-    The last copy has only the words that its source's target still needs, cut at a word's end. Documents that
-    aren't taken, or have no words, are gone. Repeated rows share what is taken of them equally.
+    Texts are never cut: of the last copy that a source's target needs in part, a document is taken if half of it or
+    more is needed. Documents that aren't taken, or have no words, are gone. Repeated rows share what is taken of them.
     """
-    taken = (words_taken(mix(documents, **options)).groupBy("doc_id", "source", "size")
-             .agg((F.sum("taken") / F.count(F.lit(1))).cast("long").alias("_taken")).where("_taken > 0")
-             .select(F.col("doc_id").alias("_id"), F.col("source").alias("_from"), F.col("size").alias("_size"), "_taken"))
-    same = (documents["doc_id"].eqNullSafe(taken["_id"]) & documents["source"].eqNullSafe(taken["_from"])
-            & (n_words("text") == taken["_size"]))
-    copies = (documents.join(taken, same)
-              .withColumn("_copy", F.explode(F.expr("sequence(0, (_taken - 1) div _size)")))
-              .withColumn("_words", F.expr("least(_size, _taken - _copy * _size)")))
-    # Cut before the white space that follows a word; joined again, the parts give the text back unchanged.
-    words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    part = F.array_join(F.slice(words, 1, F.col("_words").cast("int")), "")
-    return (copies.withColumn("text", F.when(F.col("_words") < F.col("_size"), part).otherwise(F.col("text")))
-            .select(*documents.columns))
+    copies = F.expr("cast(sum(taken) / count(1) / size + 0.5 AS int)")
+    taken = words_taken(mix(documents, **options)).where("size > 0").groupBy("doc_id", "source", "size").agg(copies.alias("copies"))
+    # As one column, the documents' own columns can't be taken for those of the mix.
+    rows = documents.select(F.struct(*documents.columns).alias("document"), n_words("text").alias("words"))
+    same = (F.col("document.doc_id").eqNullSafe(taken["doc_id"]) & F.col("document.source").eqNullSafe(taken["source"])
+            & (F.col("words") == taken["size"]))
+    return (rows.join(taken.where("copies > 0"), same)
+            .select("document", F.explode(F.expr("sequence(1, copies)"))).select("document.*"))
 
 
 def mixing_query(spark: SparkSession, sf_dir: str) -> DataFrame:

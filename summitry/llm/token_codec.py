@@ -26,14 +26,15 @@ MAX_BITS = 20
 INTERVAL = 256
 BLOCK_TOKENS = 1 << 16
 BLOCKS_AT_ONCE = 32
-KNOWN_PIECES = 700_000
+KNOWN_PIECES = 500_000
+TEXTS_AT_ONCE = 2000
 
 
 class PieceEncoder:
-    """Encodes texts with a tokenizer, but a piece that was met before only once.
+    """Encodes texts with a byte-level tokenizer, but a piece that was met before only once.
 
-    A byte-level tokenizer never joins a space to the character before it. So a text may be cut before each single
-    space, and equal pieces have equal ids wherever they stand.
+    Such a tokenizer joins white space at most to the word after it. So a text may be cut before every run of white space,
+    and equal pieces have equal ids wherever they stand.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -41,30 +42,76 @@ class PieceEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes | None] = {}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
+        self.begins_white = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.begins_white[i] = token[0] in _WHITE_LETTERS
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.sizes = np.zeros(0, dtype=np.int64)
+        self.ids = np.zeros(0, dtype=np.uint32)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts end to end, how many each text has); null counts as empty."""
         if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        cut = [text.split(" ") for text in texts]
-        first = self._encode([x[0] for x in cut])
-        new = list({piece for x in cut for piece in x[1:] if piece not in self.known})
-        # Where white space stands beside a space, they may belong together: such texts are encoded whole.
-        whole = [x == "" or x[0].isspace() or x[-1].isspace() for x in new]
-        self.known.update(zip(new, self._encode([f" {x}" for x in new])))
-        self.known.update((x, None) for x, odd in zip(new, whole) if odd)
-        out = []
-        for text, head, pieces in zip(texts, first, cut):
-            ids = list(map(self.known.__getitem__, pieces[1:]))
-            if None in ids or pieces[0][-1:].isspace():
-                out += self._encode([text])
-            else:
-                out.append(head + b"".join(ids))
-        return out
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, dtype=np.uint32).tobytes()
-                for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+            self._forget()
+        texts = texts.cast(pa.large_binary()).fill_null(b"")
+        ends = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[ends[0]:ends[-1]]
+        ends = ends - ends[0]
+        starts = _piece_starts(data, ends)
+        cuts = np.append(starts, len(data)).astype(np.int64)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        coded = pieces.dictionary_encode()
+        own = coded.dictionary.to_pylist()
+        self._learn([x for x in own if x not in self.known])
+        piece = np.fromiter(map(self.known.__getitem__, own), dtype=np.int64, count=len(own))[coded.indices.to_numpy()]
+        sizes = self.sizes[piece]
+        until = np.cumsum(sizes)
+        before = np.concatenate([[0], until])
+        counts = np.diff(before[np.searchsorted(starts, ends)])
+        begins = (np.cumsum(self.sizes) - self.sizes)[piece] - (until - sizes)
+        kind = np.int32 if len(self.ids) + before[-1] < 1 << 31 else np.int64
+        return self.ids[np.repeat(begins.astype(kind), sizes) + np.arange(before[-1], dtype=kind)], counts
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        # Pieces of one space and a word are encoded in one go, as their first tokens alone begin with white space.
+        plain = [x for x in pieces if x[0] in _WHITE and len(x.split()) == 1 and x[1:] == x.split()[0]]
+        others = sorted({*pieces} - {*plain})
+        found = [np.array(x.ids, dtype=np.uint32) for x in self.tokenizer.encode_batch_fast(
+            [b"".join(plain).decode(), *(x.decode() for x in others)], add_special_tokens=False)]
+        firsts = np.flatnonzero(self.begins_white[found[0]])
+        sizes = [np.diff(np.append(firsts, len(found[0]))), np.array([len(x) for x in found[1:]], dtype=np.int64)]
+        self.known.update(zip([*plain, *others], range(len(self.known), len(self.known) + len(pieces))))
+        self.sizes = np.concatenate([self.sizes, *sizes])
+        self.ids = np.concatenate([self.ids, *found])
+
+
+_WHITE = bytes([*range(9, 14), 32])
+_IS_WHITE = np.isin(np.arange(256), list(_WHITE))
+#: How byte-level vocabularies write these bytes.
+_WHITE_LETTERS = {chr(256 + x) for x in _WHITE}
+
+
+def _piece_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where texts and their runs of white space begin.
+
+    A run that follows white space beyond ASCII belongs with it, so it is no place to cut.
+    """
+    white = _IS_WHITE[data]
+    at = np.flatnonzero(white[1:] & ~white[:-1]) + 1
+    last, second, third = (data[np.maximum(at - i, 0)].astype(np.int64) for i in (1, 2, 3))
+    two, three = second << 8 | last, third << 16 | second << 8 | last
+    wide = np.isin(two, _WIDE_SPACES) | np.isin(three, _WIDE_SPACES)
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[ends] = cut[at[~wide]] = True
+    return np.flatnonzero(cut[:-1])
+
+
+#: White space beyond ASCII, as numbers of its UTF-8 bytes.
+_WIDE_SPACES = [int.from_bytes(chr(x).encode()) for x in
+                (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -157,18 +204,19 @@ def write_token_blocks(documents: DataFrame, tokenizer_json: str, end_id: int, p
     send_package(spark)
     known = spark.sparkContext.broadcast(tokenizer_json)
     key = ("token ids", hashlib.sha256(tokenizer_json.encode()).hexdigest())
-    end = np.array([end_id], dtype=np.uint32).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept(key, lambda: PieceEncoder(known.value))
         for batch in batches:
-            for some in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                ids = [x + end for x in encoder([t or "" for t in some["text"].to_pylist()])]
-                small = [np.frombuffer(x, dtype=np.uint32) for x in ids]
-                small = [x.astype(np.uint16).tobytes() if x.max() < 1 << 16 else x.tobytes() for x in small]
-                yield pa.RecordBatch.from_arrays(
-                    [some["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(small, pa.binary())],
-                    ["doc_id", "n", "ids"])
+            for some in (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, len(batch), TEXTS_AT_ONCE)):
+                ids, sizes = encoder(some["text"])
+                ends = np.cumsum(sizes)
+                ids = np.insert(ids, ends, end_id)
+                # Two bytes an id are enough for most vocabularies.
+                ids = ids.astype(np.uint16) if ids.max() < 1 << 16 else ids
+                cuts = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]) * ids.itemsize
+                packed = pa.Array.from_buffers(pa.large_binary(), len(some), [None, pa.py_buffer(cuts), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([some["doc_id"], pa.array(sizes + 1), packed.cast(pa.binary())], ["doc_id", "n", "ids"])
 
     with freed_shuffles(spark):
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
