@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from summitry.llm.tasks import freed_shuffles, kept, send_package
 from summitry.session import cut_lineage, new_location
 
-MAX_BITS = 20
+MAX_BITS = 16
 INTERVAL = 256
 BLOCK_TOKENS = 1 << 16
 BLOCKS_AT_ONCE = 32
@@ -33,8 +33,8 @@ TEXTS_AT_ONCE = 2000
 class PieceEncoder:
     """Encodes texts with a byte-level tokenizer, but a piece that was met before only once.
 
-    Such a tokenizer joins white space at most to the word after it. So a text may be cut before every run of white space,
-    and equal pieces have equal ids wherever they stand.
+    Such a tokenizer joins white space at most to the word after it, and ends a word at punctuation. So a text may be cut
+    before every run of white space and between a letter and a stop, and equal pieces have equal ids wherever they stand.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -45,6 +45,9 @@ class PieceEncoder:
         self.begins_white = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.begins_white[i] = token[0] in _WHITE_LETTERS
+        # Special tokens in a text stay in one piece.
+        special = "".join(x.content for x in self.tokenizer.get_added_tokens_decoder().values())
+        self.is_stop = np.isin(np.arange(256), [ord(x) for x in ".,;:!?)" if x not in special])
         self._forget()
 
     def _forget(self) -> None:
@@ -60,7 +63,7 @@ class PieceEncoder:
         ends = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[ends[0]:ends[-1]]
         ends = ends - ends[0]
-        starts = _piece_starts(data, ends)
+        starts = _piece_starts(data, ends, self.is_stop)
         cuts = np.append(starts, len(data)).astype(np.int64)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = pieces.dictionary_encode()
@@ -90,14 +93,15 @@ class PieceEncoder:
 
 _WHITE = bytes([*range(9, 14), 32])
 _IS_WHITE = np.isin(np.arange(256), list(_WHITE))
+_IS_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 #: How byte-level vocabularies write these bytes.
 _WHITE_LETTERS = {chr(256 + x) for x in _WHITE}
 
 
-def _piece_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Where texts and their runs of white space begin.
+def _piece_starts(data: np.ndarray, ends: np.ndarray, is_stop: np.ndarray) -> np.ndarray:
+    """Where texts, their runs of white space, and stops after ASCII letters begin.
 
-    A run that follows white space beyond ASCII belongs with it, so it is no place to cut.
+    White space that follows white space beyond ASCII belongs with it, so it is no place to cut.
     """
     white = _IS_WHITE[data]
     at = np.flatnonzero(white[1:] & ~white[:-1]) + 1
@@ -106,6 +110,7 @@ def _piece_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     wide = np.isin(two, _WIDE_SPACES) | np.isin(three, _WIDE_SPACES)
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[ends] = cut[at[~wide]] = True
+    cut[1:-1] |= is_stop[data[1:]] & _IS_LETTER[data[:-1]]
     return np.flatnonzero(cut[:-1])
 
 
@@ -154,16 +159,22 @@ def canonical_codes(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 def pack(ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The codes of ``ids`` end to end, and the bit offset of every ``INTERVAL``-th."""
-    bits = lengths[ids].astype(np.int64)
-    ends = np.cumsum(bits)
-    starts = ends - bits
-    window = codes[ids] << (64 - (starts & 31) - bits).astype(np.uint64)
-    n = int(ends[-1] >> 5) + 2 if len(ids) else 0
-    # Codes don't overlap, so sums set bits; they stay below 2**32 and so are exact as floating-point numbers.
-    words = np.bincount(starts >> 5, (window >> np.uint64(32)).astype(np.float64), n)
-    words += np.bincount((starts >> 5) + 1, (window & np.uint64(0xFFFFFFFF)).astype(np.float64), n)
-    return words.astype(">u4").tobytes()[:int(ends[-1] + 7) // 8 if len(ids) else 0], starts[::INTERVAL]
+    """The codes of ``ids`` end to end, and the bit offset of every ``INTERVAL``-th.
+
+    ``codes`` are 64-bit numbers that have each id's code in their highest bits.
+    """
+    if not len(ids):
+        return b"", np.zeros(0, dtype=np.int64)
+    ends = np.cumsum(lengths[ids], dtype=np.int64)
+    starts = np.concatenate([[0], ends[:-1]])
+    window = codes[ids] >> (starts & 31).astype(np.uint64)
+    word = starts >> 5
+    # Codes are shorter than 32 bits, so one begins in every word but the last. They don't overlap, so sums set bits.
+    firsts = np.concatenate([[0], np.flatnonzero(word[1:] != word[:-1]) + 1])
+    words = np.zeros(len(firsts) + 1, dtype=np.uint64)
+    words[:-1] = np.add.reduceat(window >> np.uint64(32), firsts)
+    words[1:] += np.add.reduceat(window & np.uint64(0xFFFFFFFF), firsts)
+    return words.astype(">u4").tobytes()[:int(ends[-1] + 7) // 8], starts[::INTERVAL]
 
 
 class Decoder:
@@ -172,10 +183,9 @@ class Decoder:
     def __init__(self, lengths: np.ndarray):
         symbols, _, self.width = canonical_codes(lengths)
         room = 1 << (self.width - lengths[symbols].astype(np.int64))
-        self.symbol = np.zeros(1 << self.width, dtype=np.uint32)
-        self.bits = np.ones(1 << self.width, dtype=np.uint8)
-        self.symbol[:room.sum()] = np.repeat(symbols, room)
-        self.bits[:room.sum()] = np.repeat(lengths[symbols], room)
+        # An id and, in the lowest five bits, the length of its code.
+        self.table = np.ones(1 << self.width, dtype=np.uint32)
+        self.table[:room.sum()] = np.repeat(symbols.astype(np.uint32) << 5 | lengths[symbols], room)
 
     def __call__(self, payloads: list[bytes], checkpoints: list[np.ndarray], sizes: list[int]) -> np.ndarray:
         """All ids of some blocks; every checkpoint starts a run, and the runs are read side by side."""
@@ -189,8 +199,9 @@ class Decoder:
         for step in range(int(lasts.max(initial=0))):
             np.minimum(at, most, out=at)  # a run shorter than others reads on past its end, to no effect
             value = (ahead[at >> 3] << (at & 7).astype(np.uint32)) >> np.uint32(32 - self.width)
-            out[step] = self.symbol[value]
-            at += self.bits[value]
+            found = self.table[value]
+            out[step] = found >> 5
+            at += found & 31
         return out.T[np.arange(INTERVAL) < lasts[:, None]]
 
 
@@ -248,7 +259,7 @@ def write_token_blocks(documents: DataFrame, tokenizer_json: str, end_id: int, p
         lengths, starts = code.value
         symbols, firsts, width = canonical_codes(lengths)
         codes = np.zeros(len(lengths), dtype=np.uint64)
-        codes[symbols] = firsts >> (width - lengths[symbols]).astype(np.uint64)
+        codes[symbols] = firsts << np.uint64(64 - width)
         part = TaskContext.get().partitionId()
         start = int(starts[part]) if part < len(starts) else 0
         ids, names = [], []
