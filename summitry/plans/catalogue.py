@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from summitry.operators import catalogue as C
 from summitry.operators import logbook as LB
+from summitry.operators.isolation import isolation
 from summitry.plans.defaults import DEFAULT_NOW, DEFAULT_TODAY
+from summitry.session import new_location
 from summitry.sources.tables import Tables
 
 
@@ -163,3 +165,25 @@ def apply_trip_defaults_query(spark: SparkSession, root: str, now: str = DEFAULT
 APPLY_TRIP_DEFAULTS_SQL = f"""
 SELECT trip_id, 'private' AS privacy, TIMESTAMPTZ '{DEFAULT_NOW}+00' AS created_at,
   TIMESTAMPTZ '{DEFAULT_NOW}+00' AS updated_at FROM trip"""
+
+
+def peak_isolation_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each active peak's distance to the nearest higher one."""
+    return isolation(Tables(spark, root).peak)
+
+
+def hiker_data_export_query(spark: SparkSession, root: str, users: list[str] | None = None) -> DataFrame:
+    """The logbooks of the given hikers (default: all), written to a folder for each and read back."""
+    t = Tables(spark, root)
+    path = new_location(spark, "hiker_exports")
+    asked = None if users is None else spark.createDataFrame([(u,) for u in users], "user_id string")
+    LB.export_hikers(t.trip, t.trip_peak, t.peak, path, asked)
+    return LB.exported(spark, path)
+
+
+HIKER_DATA_EXPORT_SQL = """
+WITH l AS (SELECT DISTINCT lower(trip_id) AS k, peak_id FROM trip_peak),
+g AS (SELECT k, list(peak_id ORDER BY peak_id) AS ids, list(p.name ORDER BY peak_id) AS names
+      FROM l LEFT JOIN peak p USING (peak_id) GROUP BY k)
+SELECT t.*, coalesce(g.ids, []) AS peak_ids, coalesce(g.names, []) AS peak_names
+FROM trip t LEFT JOIN g ON g.k = lower(t.trip_id)"""

@@ -6,11 +6,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from summitry.operators import history as HI
+from summitry.operators import logbook as LB
 from summitry.operators import merge as M
 from summitry.operators.candidates import peak_candidates
-from summitry.operators.rules import load_rule, newest_staged_run, run_started_at, staged_runs_by_start
-from summitry.plans.defaults import DEFAULT_NOW, DEFAULT_RULE
-from summitry.plans.heights import NEWEST_RUN_SQL, PEAK_CANDIDATES_SQL
+from summitry.operators.rules import load_rule, newest_staged_run, run_started_at
+from summitry.plans.defaults import DEFAULT_NOW, DEFAULT_OTHER_RULE, DEFAULT_RULE
+from summitry.plans.heights import NEWEST_RUN_SQL, PEAK_CANDIDATES_SQL, candidates_for, candidates_sql
 from summitry.session import cut_lineage
 from summitry.sources.tables import Tables
 
@@ -121,9 +123,10 @@ def remerge_run_query(spark: SparkSession, root: str, run_id: int | None = None,
 
 
 def peak_merge_counts_query(spark: SparkSession, root: str, run_id: int | None = None,
-                            rule_version: str = DEFAULT_RULE, now: str = DEFAULT_NOW) -> DataFrame:
+                            rule_version: str = DEFAULT_RULE) -> DataFrame:
     """Rows a merge inserts, updates (reactivations included) and retires."""
-    return merge_snapshot(Tables(spark, root), run_id, rule_version, now).counts
+    t = Tables(spark, root)
+    return M.merge_counts(M.classify(t.peak, candidates_for(spark, root, run_id, rule_version), rule_version))
 
 
 PEAK_MERGE_COUNTS_SQL = f"""
@@ -210,25 +213,40 @@ def membership_merge_query(spark: SparkSession, root: str, run_id: int | None =
     return M.describe_links(links, peaks, areas)
 
 
+def _spells(spark: SparkSession, root: str, rule_version: str) -> tuple[DataFrame, DataFrame]:
+    t = Tables(spark, root)
+    rule = load_rule(t.peak_rule, rule_version)
+    return (HI.candidate_spells(t.staged_place, t.staged_point, t.elevation_sample, rule, t.ingest_run),
+            HI.numbered_runs(t.staged_place, t.ingest_run))
+
+
 def replay_run_history_query(spark: SparkSession, root: str, rule_version: str = DEFAULT_RULE) -> DataFrame:
-    """Rebuild the catalogue from empty by merging every kept snapshot in start order.
+    """The catalogue that merging every kept snapshot in start order, from nothing, ends with."""
+    return HI.replayed_catalogue(*_spells(spark, root, rule_version), rule_version)
+
 
-    The loop runs once per snapshot (a handful a year), never per row; each
-    step's catalogue is checkpointed so the plan does not grow with the history.
-    """
+def catalogue_change_log_query(spark: SparkSession, root: str, rule_version: str = DEFAULT_RULE) -> DataFrame:
+    """What each refresh changed in the catalogue: peaks added, corrected, brought back or retired."""
+    return HI.catalogue_changes(*_spells(spark, root, rule_version))
+
+
+def rule_change_bagged_peaks_query(spark: SparkSession, root: str, run_id: int | None = None,
+                                   rule_version: str = DEFAULT_OTHER_RULE) -> DataFrame:
+    """Peaks that a rule would retire although hikers have bagged them, with the hikers and trips it touches."""
     t = Tables(spark, root)
-    load_rule(t.peak_rule, rule_version)
-    runs = t.ingest_run.select("run_id", "started_at", "completed_at")
-    order = staged_runs_by_start(t.staged_place, t.ingest_run)
-    peak = spark.createDataFrame([], t.peak.schema)
-    for r in order:
-        row = runs.filter(F.col("run_id") == F.lit(r).cast("long")).limit(1).collect()
-        if not row:
-            raise ValueError(f"run {r} has staged places but no row in the run ledger")
-        now = row[0]["completed_at"] or row[0]["started_at"]
-        res = merge_snapshot(t, r, rule_version, now, peak=peak)
-        peak = cut_lineage(res.peak)
-        res.candidates.unpersist()
-        res.classified.unpersist()
-    return peak.select("dataset_id", "external_id", "name", "feature_type", "latitude", "longitude",
-                       "elevation_m", "rule_version", "fetched_at", "is_active", "retired_at")
+    rule = load_rule(t.peak_rule, rule_version)
+    r = newest_staged_run(t.staged_place, t.ingest_run) if run_id is None else int(run_id)
+    run_started_at(t.ingest_run, r)
+    cands = peak_candidates(t.staged_place, t.staged_point, t.elevation_sample, rule, r)
+    retired = (t.peak.where(F.col("is_active") & (F.col("dataset_id") == M.REGISTER_DATASET))
+               .join(cands.select(F.col("place_id").alias("external_id")), "external_id", "left_anti"))
+    return LB.bagging_of(retired.select("peak_id", "name", "elevation_m"), t.trip, t.trip_peak)
+
+
+RULE_CHANGE_BAGGED_PEAKS_SQL = f"""
+WITH c AS ({candidates_sql(DEFAULT_OTHER_RULE)}),
+gone AS (SELECT * FROM peak WHERE is_active AND dataset_id = 1 AND external_id NOT IN (SELECT place_id FROM c))
+SELECT g.peak_id, g.name, g.elevation_m, count(DISTINCT lower(t.user_id)) AS hikers, count(DISTINCT lower(t.trip_id)) AS trips,
+  max(t.trip_date) AS last_trip_date
+FROM gone g JOIN trip_peak l USING (peak_id) JOIN trip t ON lower(t.trip_id) = lower(l.trip_id) AND lower(t.status) = 'completed'
+GROUP BY ALL"""

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from summitry.operators import history as HI
 from summitry.operators import rulebook as RB
 from summitry.operators import runs as RU
 from summitry.operators import snapshots as SN
 from summitry.operators.rules import load_rule, staged_runs_by_start
 from summitry.plans.defaults import DEFAULT_NOW, DEFAULT_RULE
 from summitry.plans.heights import NEWEST_RUN_SQL
+from summitry.session import new_location
 from summitry.sources.tables import Tables
 
-EXIT_MESSAGE = "The job ended while the run was still open."
+EXIT_MESSAGE = "The run ended without recording an outcome."
 
 
 def newest_open_run(runs: DataFrame) -> int | None:
@@ -25,25 +25,25 @@ def newest_open_run(runs: DataFrame) -> int | None:
 
 
 def run_ledger_close_query(spark: SparkSession, root: str, run_id: int | None = None, outcome: str = "failed",
-                           now: str = DEFAULT_NOW, counts: dict | None = None, message: str | None = None) -> DataFrame:
+                           now: str = DEFAULT_NOW, counts: dict | None = None, message: str | None = EXIT_MESSAGE,
+                           source_version: str | None = None) -> DataFrame:
     """Every ledger row after closing a run (default: fail the newest run still open, as on exit)."""
     runs = Tables(spark, root).ingest_run
     r = newest_open_run(runs) if run_id is None else run_id
     if r is None:
         return runs.select(*RU.RUN_COLUMNS)
-    msg = EXIT_MESSAGE if message is None and outcome == "failed" else message
-    return RU.close_run(runs, r, outcome, now, counts, msg)
+    return RU.close_run(runs, r, outcome, now, counts, message, source_version)
 
 
 RUN_LEDGER_CLOSE_SQL = f"""
 WITH target AS (SELECT run_id FROM ingest_run WHERE lower(status) = 'running'
                 ORDER BY started_at DESC, run_id DESC LIMIT 1)
-SELECT run_id, dataset_id,
-  CASE WHEN run_id IN (SELECT run_id FROM target) THEN 'failed' ELSE status END AS status, started_at,
-  CASE WHEN run_id IN (SELECT run_id FROM target) THEN TIMESTAMPTZ '{DEFAULT_NOW}+00' ELSE completed_at END AS completed_at,
-  source_version, rows_read, rows_inserted, rows_updated, rows_retired,
-  CASE WHEN run_id IN (SELECT run_id FROM target) THEN '{EXIT_MESSAGE}' ELSE message END AS message
-FROM ingest_run"""
+SELECT run_id, dataset_id, CASE WHEN t THEN 'failed' ELSE status END AS status, started_at,
+  CASE WHEN t THEN TIMESTAMPTZ '{DEFAULT_NOW}+00' ELSE completed_at END AS completed_at, source_version,
+  CASE WHEN t THEN 0 ELSE rows_read END AS rows_read, CASE WHEN t THEN 0 ELSE rows_inserted END AS rows_inserted,
+  CASE WHEN t THEN 0 ELSE rows_updated END AS rows_updated, CASE WHEN t THEN 0 ELSE rows_retired END AS rows_retired,
+  CASE WHEN t THEN '{EXIT_MESSAGE}' ELSE message END AS message
+FROM (SELECT *, run_id IN (SELECT run_id FROM target) AS t FROM ingest_run)"""
 
 
 def abandon_stale_runs_query(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
@@ -128,20 +128,17 @@ UNION ALL SELECT run_id, 'many_retired' FROM ok WHERE rows_read > 0 AND rows_ret
 
 
 # The shipped rule seed: version 1.0 admits fjell and topp at 100 m or more.
-RULE_SEED = [(
-    "1.0",
-    "Register places of type fjell or topp inside mainland bounds whose highest usable point is at "
-    "least 100 m; depth contours are ignored.",
-    100, None, datetime(2024, 7, 19), None, ["fjell", "topp"],
-)]
+RULE_SEED = [("1.0", "Places of type fjell or topp whose highest usable point is at 100 m or more.", 100, None, None,
+              ["fjell", "topp"])]
 RULE_SEED_DDL = ("rule_version string, description string, min_elevation_m int, min_prominence_m int, "
-                 "documented_at timestamp, document_url string, feature_types array<string>")
+                 "document_url string, feature_types array<string>")
 
 
-def rule_seed_upsert_query(spark: SparkSession, root: str, seed: list[tuple] | None = None) -> DataFrame:
+def rule_seed_upsert_query(spark: SparkSession, root: str, seed: list[tuple] | None = None,
+                           now: str = DEFAULT_NOW) -> DataFrame:
     """Every rule row after applying the seed (default: the shipped seed)."""
     s = spark.createDataFrame(seed if seed is not None else RULE_SEED, RULE_SEED_DDL)
-    return RB.seed_rules(Tables(spark, root).peak_rule, s)
+    return RB.seed_rules(Tables(spark, root).peak_rule, s, now)
 
 
 def rule_type_scoped_sync_query(spark: SparkSession, root: str, rule_version: str = DEFAULT_RULE,
@@ -193,25 +190,28 @@ WHERE a.place_id IS NULL OR b.place_id IS NULL
   OR {" OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _ATTRS)}
   OR pa.pts IS DISTINCT FROM pb.pts"""
 
-_SEED = RULE_SEED[0]
 RULE_SEED_UPSERT_SQL = f"""
-WITH seed AS (SELECT '{_SEED[0]}' AS rule_version, '{_SEED[1]}' AS description, {_SEED[2]} AS min_elevation_m,
-    CAST(NULL AS INTEGER) AS min_prominence_m, TIMESTAMPTZ '{_SEED[4].isoformat(sep=" ")}+00' AS documented_at,
-    CAST(NULL AS VARCHAR) AS document_url, {list(_SEED[6])} AS feature_types),
-j AS (SELECT r.*, s.rule_version AS s_v, s.description AS s_d, s.min_elevation_m AS s_e, s.min_prominence_m AS s_p,
-        s.documented_at AS s_t, s.document_url AS s_u, s.feature_types AS s_f
-      FROM peak_rule r FULL OUTER JOIN seed s ON r.rule_version = s.rule_version),
-k AS (SELECT *, s_v IS NOT NULL AND (rule_version IS NULL OR description IS DISTINCT FROM s_d
-        OR min_elevation_m IS DISTINCT FROM s_e OR min_prominence_m IS DISTINCT FROM s_p
-        OR document_url IS DISTINCT FROM s_u OR feature_types IS DISTINCT FROM s_f) AS take FROM j)
-SELECT CASE WHEN take THEN s_v ELSE rule_version END AS rule_version,
-  CASE WHEN take THEN s_d ELSE description END AS description,
-  CASE WHEN take THEN s_e ELSE min_elevation_m END AS min_elevation_m,
-  CASE WHEN take THEN s_p ELSE min_prominence_m END AS min_prominence_m,
-  CASE WHEN take THEN s_t ELSE documented_at END AS documented_at,
-  CASE WHEN take THEN s_u ELSE document_url END AS document_url,
-  CASE WHEN take THEN s_f ELSE feature_types END AS feature_types
-FROM k"""
+WITH seed AS (SELECT '{RULE_SEED[0][0]}' AS v, '{RULE_SEED[0][1]}' AS d),
+j AS (SELECT r.*, s.v, s.d, s.v IS NOT NULL AND (lower(rtrim(description)) IS DISTINCT FROM lower(s.d)
+        OR min_elevation_m IS DISTINCT FROM 100 OR min_prominence_m IS NOT NULL OR document_url IS NOT NULL
+        OR list_sort(list_distinct(list_transform(feature_types, lambda t: lower(rtrim(t))))) IS DISTINCT FROM ['fjell', 'topp'])
+        AS take
+      FROM peak_rule r FULL OUTER JOIN seed s ON r.rule_version = s.v)
+SELECT coalesce(rule_version, v) AS rule_version, CASE WHEN take THEN d ELSE description END AS description,
+  CASE WHEN take THEN 100 ELSE min_elevation_m END AS min_elevation_m,
+  CASE WHEN take THEN NULL ELSE min_prominence_m END AS min_prominence_m,
+  CASE WHEN rule_version IS NULL THEN TIMESTAMPTZ '{DEFAULT_NOW}+00' ELSE documented_at END AS documented_at,
+  CASE WHEN take THEN NULL ELSE document_url END AS document_url,
+  CASE WHEN take THEN ['fjell', 'topp'] ELSE feature_types END AS feature_types
+FROM j"""
+
+
+def place_version_history_query(spark: SparkSession, root: str) -> DataFrame:
+    """The register's version history over all kept snapshots, written as a table, after which old ones can go."""
+    t = Tables(spark, root)
+    path = new_location(spark, "place_versions")
+    HI.place_versions(t.staged_place, t.staged_point, t.ingest_run).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def point_count_profile_query(spark: SparkSession, root: str) -> DataFrame:

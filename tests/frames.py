@@ -31,6 +31,8 @@ def _norm(v):
         return format(v.normalize(), "f") if v == v else None
     if isinstance(v, float):
         return repr(round(v, 9))
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
