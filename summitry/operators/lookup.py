@@ -25,6 +25,9 @@ ECHO_TOLERANCE = Decimal("0.0000005")
 # Statuses worth another attempt.
 TRANSIENT_STATUSES = [408, 429, 500, 502, 503, 504]
 MAX_ATTEMPTS = 5
+# Requests under way at any moment, over the whole job.
+MAX_IN_FLIGHT = 4
+FIRST_WAIT_S = 1.0
 ECHO_TYPE = "decimal(20,10)"
 
 
@@ -40,17 +43,19 @@ def lookup_batches(misses: DataFrame, size: int = MAX_BATCH) -> DataFrame:
     )
 
 
-def request_uris(batches: DataFrame) -> DataFrame:
-    """One request text per batch: URL-escaped JSON ``[[lon,lat],...]`` in position order."""
-    pairs = F.sort_array(F.collect_list(F.struct("position", "longitude", "latitude")))
+def _requests(batches: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per batch: its ``pairs`` in position order and the request text, URL-escaped JSON ``[[lon,lat],...]``."""
+    pairs = F.sort_array(F.collect_list(F.struct("position", "longitude", "latitude", *carried)))
     grouped = batches.groupBy("batch_no").agg(pairs.alias("pairs"))
     json = F.concat(F.lit("["), F.array_join(F.transform("pairs", lambda p: F.concat(
         F.lit("["), p["longitude"].cast("string"), F.lit(","), p["latitude"].cast("string"), F.lit("]"))), ","),
         F.lit("]"))
-    return grouped.select(
-        "batch_no", F.size("pairs").cast("int").alias("point_count"),
-        F.concat(F.lit(REQUEST_PREFIX), F.url_encode(json)).alias("request_uri"),
-    )
+    return grouped.select("batch_no", "pairs", F.concat(F.lit(REQUEST_PREFIX), F.url_encode(json)).alias("request_uri"))
+
+
+def request_uris(batches: DataFrame) -> DataFrame:
+    """One request text per batch, and how many points it asks about."""
+    return _requests(batches).select("batch_no", F.size("pairs").cast("int").alias("point_count"), "request_uri")
 
 
 def _get_ci(m: Column, key: str) -> Column:
@@ -154,18 +159,12 @@ ANSWER_DDL = ("latitude decimal(9,6), longitude decimal(9,6), elevation decimal(
               "terrain string")
 
 
-def _request_text(pdf) -> str:
-    pairs = ",".join(f"[{lon:.6f},{lat:.6f}]" for lat, lon in zip(pdf["latitude"], pdf["longitude"]))
-    from urllib.parse import quote
-    return REQUEST_PREFIX + quote(f"[{pairs}]", safe="-_.~")
-
-
 def _lower_keys(obj):
     return {str(k).lower(): v for k, v in obj.items()} if isinstance(obj, dict) else None
 
 
-def _answers_for(pdf, body: str):
-    """Answers of one reply aligned to the batch rows, or None when they do not echo the request."""
+def _answers_for(pairs: list[dict], body: str | None) -> list[tuple] | None:
+    """Answers of one reply, aligned to the pairs asked about, or None when they do not echo the request."""
     import json
     from decimal import Decimal as D
     try:
@@ -173,63 +172,86 @@ def _answers_for(pdf, body: str):
     except (TypeError, ValueError):
         return None
     items = (top or {}).get("punkter")
-    if not isinstance(items, list) or len(items) != len(pdf):
+    if not isinstance(items, list) or len(items) != len(pairs):
         return None
     out = []
-    for (lat, lon), item in zip(zip(pdf["latitude"], pdf["longitude"]), items):
+    for pair, item in zip(pairs, items):
         a = _lower_keys(item) or {}
+        lat, lon = pair["latitude"], pair["longitude"]
         y = D(str(a.get("y"))) if a.get("y") is not None else D(0)
         x = D(str(a.get("x"))) if a.get("x") is not None else D(0)
-        if abs(y - D(lat)) > ECHO_TOLERANCE or abs(x - D(lon)) > ECHO_TOLERANCE:
+        if abs(y - lat) > ECHO_TOLERANCE or abs(x - lon) > ECHO_TOLERANCE:
             return None
         z = a.get("z")
-        out.append((lat, lon, None if z is None else D(str(z)).quantize(D("0.01")), a.get("datakilde"),
-                    a.get("terreng")))
+        out.append((lat, lon, None if z is None else D(str(z)).quantize(D("0.01")), a.get("datakilde"), a.get("terreng")))
     return out
 
 
+def seconds_to_wait(attempt: int, retry_after: str | None = None) -> float:
+    """What ``Retry-After`` says, in seconds or as a date to come; else one second after the first attempt, then doubling."""
+    from datetime import datetime, timezone
+    from email.utils import parsedate_to_datetime
+
+    text = (retry_after or "").strip()
+    if text.isdigit():
+        return float(text)
+    try:
+        until = parsedate_to_datetime(text)
+        left = (until.replace(tzinfo=until.tzinfo or timezone.utc) - datetime.now(timezone.utc)).total_seconds()
+    except (TypeError, ValueError):
+        left = 0.0
+    return left if left > 0 else FIRST_WAIT_S * 2 ** (attempt - 1)
+
+
 def ask_service(batches: DataFrame, call, max_attempts: int = MAX_ATTEMPTS, wait=None,
-                required: bool = False) -> DataFrame:
-    """Ask the height service once per batch, retrying transient failures, and keep aligned answers.
-
-    ``call(request_uri) -> (status, body)`` performs one request; it may raise
-    ``TimeoutError`` or ``ConnectionError``, which count as transient. Each batch
-    (at most 50 rows) is one pandas group, so requests run in parallel across
-    tasks; a batch that fails for good yields nothing and stays a cache miss, or
-    is an error if answers are ``required``.
+                carried: tuple[str, ...] = ()) -> DataFrame:
+    """Ask the height service once per batch: its answers, and a row with ``failure`` alone for a batch without any.
+
+    ``call(request_uri)`` performs one request and returns (status, body) or (status, body, Retry-After header). It may
+    raise ``TimeoutError`` or ``ConnectionError``, which are worth another attempt like the transient statuses. If
+    ``carried`` names further columns of ``batches``, ``call`` gets the batch's rows as a second argument.
+
+    At most ``MAX_IN_FLIGHT`` tasks ask, each one request at a time, as the service allows no more at once.
     """
     import time
 
-    import pandas as pd
+    import pyarrow as pa
 
-    pause = wait if wait is not None else (lambda attempt: time.sleep(min(30.0, 2 ** (attempt - 1))))
+    pause = wait if wait is not None else time.sleep
+    schema = pa.schema([("latitude", pa.decimal128(9, 6)), ("longitude", pa.decimal128(9, 6)), ("elevation", pa.decimal128(7, 2)),
+                        ("source_model", pa.string()), ("terrain", pa.string()), ("failure", pa.string())])
 
-    def one_batch(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("position")
-        if len(pdf) == 0:
-            return pd.DataFrame(columns=["latitude", "longitude", "elevation", "source_model", "terrain"])
-        if len(pdf) > MAX_BATCH:
-            raise ValueError(f"A batch holds {len(pdf)} points; at most {MAX_BATCH} are allowed")
-        uri = _request_text(pdf)
-        answers = None
+    def one_batch(uri: str, pairs: list[dict]) -> list[tuple]:
+        if len(pairs) > MAX_BATCH:
+            raise ValueError(f"A batch holds {len(pairs)} points; at most {MAX_BATCH} are allowed")
+        last = None
         for attempt in range(1, max_attempts + 1):
+            retry_after = None
             try:
-                status, body = call(uri)
-            except (TimeoutError, ConnectionError):
-                status, body = None, None
-            if status == 200:
-                answers = _answers_for(pdf, body)
+                last, body, *more = call(uri, pairs) if carried else call(uri)
+                retry_after = more[0] if more else None
+            except (TimeoutError, ConnectionError) as error:
+                last = type(error).__name__
+            if last == 200:
+                answers = _answers_for(pairs, body)
+                if answers is not None:
+                    return [(*a, None) for a in answers]
+                last = "an answer to other points"
                 break
-            if status is not None and status not in TRANSIENT_STATUSES:
+            if isinstance(last, int) and last not in TRANSIENT_STATUSES:
                 break
             if attempt < max_attempts:
-                pause(attempt)
-        if answers is None and required:
-            raise RuntimeError(f"The height service gave no usable answer for {uri}")
-        rows = answers or []
-        return pd.DataFrame(rows, columns=["latitude", "longitude", "elevation", "source_model", "terrain"])
+                pause(seconds_to_wait(attempt, retry_after))
+        return [(None,) * 5 + (f"The height service gave no usable answer ({last}) for {uri}",)]
+
+    def ask(record_batches):
+        for batch in record_batches:
+            for uri, pairs in zip(batch["request_uri"].to_pylist(), batch["pairs"].to_pylist()):
+                rows = one_batch(uri, pairs)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return batches.groupBy("batch_no").applyInPandas(one_batch, ANSWER_DDL)
+    requests = _requests(batches, carried).repartition(MAX_IN_FLIGHT, "batch_no")
+    return requests.mapInArrow(ask, f"{ANSWER_DDL}, failure string")
 
 
 def replayed_answers(calls: DataFrame):
@@ -242,13 +264,20 @@ def replayed_answers(calls: DataFrame):
     return answer
 
 
-def live_answers(call, max_attempts: int = MAX_ATTEMPTS, wait=None):
-    """An answer source that asks the service through ``call`` for every batch.
+def table_answers(heights: DataFrame):
+    """An answer source that looks coordinates up in a table; one that the table lacks has no coverage: all null."""
+    known = heights.select(*COORD, "elevation", "source_model", "terrain")
 
-    A batch without an answer is an error: places that lost their height would otherwise be retired.
-    """
     def answer(batches: DataFrame) -> DataFrame:
-        return ask_service(batches, call, max_attempts, wait, required=True)
+        return batches.select(*COORD).join(known, COORD, "left")
+
+    return answer
+
+
+def live_answers(call, max_attempts: int = MAX_ATTEMPTS, wait=None):
+    """An answer source that asks the service through ``call`` for every batch."""
+    def answer(batches: DataFrame) -> DataFrame:
+        return ask_service(batches, call, max_attempts, wait)
 
     return answer
 

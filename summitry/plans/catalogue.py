@@ -11,6 +11,7 @@ from summitry.operators.isolation import isolation
 from summitry.plans.defaults import DEFAULT_NOW, DEFAULT_TODAY
 from summitry.session import new_location
 from summitry.sources.tables import Tables
+from summitry.sources.warehouse import Warehouse
 
 
 def peak_name_search_query(spark: SparkSession, root: str) -> DataFrame:
@@ -146,8 +147,9 @@ SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY trip_date
 
 
 def complete_trips_query(spark: SparkSession, root: str, today: str = DEFAULT_TODAY, now: str = DEFAULT_NOW) -> DataFrame:
-    """Planned trips dated before today, marked completed."""
+    """Planned trips dated before today, marked completed; the trip table is published with them."""
     closed = LB.close_planned(Tables(spark, root).trip, today, now)
+    Warehouse.fresh(spark).publish({"trip": closed.drop("_due")}, now)
     return closed.filter("_due").select("trip_id", "status", "trip_date", "updated_at")
 
 
@@ -175,10 +177,8 @@ def peak_isolation_query(spark: SparkSession, root: str) -> DataFrame:
 def hiker_data_export_query(spark: SparkSession, root: str, users: list[str] | None = None) -> DataFrame:
     """The logbooks of the given hikers (default: all), written to a folder for each and read back."""
     t = Tables(spark, root)
-    path = new_location(spark, "hiker_exports")
     asked = None if users is None else spark.createDataFrame([(u,) for u in users], "user_id string")
-    LB.export_hikers(t.trip, t.trip_peak, t.peak, path, asked)
-    return LB.exported(spark, path)
+    return LB.export_hikers(t.trip, t.trip_peak, t.peak, new_location(spark, "hiker_exports"), asked)
 
 
 HIKER_DATA_EXPORT_SQL = """

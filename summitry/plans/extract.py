@@ -123,11 +123,12 @@ def file_metadata(members: DataFrame) -> DataFrame:
         F.regexp_extract("xml", r"""<gml:FeatureCollection\b[^>]*?\bxmlns:app\s*=\s*["']([^"']*)["']""", 1)
         .alias("_ns"),
     ).select("extract_file", F.when(F.col("_ns") != "", spec_version(F.col("_ns"))).alias("spec_version"))
-    parsed = gml.parse_features(gml.feature_rows(members), "app:datauttaksdato")
-    stamp = field("app:datauttaksdato")
+    # The date is one plain element, so reading it takes no XML parse.
+    stamp = gml.element_text(F.col("xml"), "app:datauttaksdato")
     # A time without an offset could be any moment, so it doesn't count.
     with_offset = F.when(stamp.rlike(r"[T ]\d{2}:\d{2}.*(?:Z|[+-]\d{2}:?\d{2})\s*$"), stamp)
-    stamps = parsed.select("extract_file", "position", F.try_to_timestamp(with_offset).alias("ts")).filter(F.col("ts").isNotNull())
+    stamps = gml.feature_rows(members).select("extract_file", "position", F.try_to_timestamp(with_offset).alias("ts")) \
+        .filter(F.col("ts").isNotNull())
     first = stamps.groupBy("extract_file").agg(F.min_by("ts", "position").alias("extracted_at"))
     files = members.select("extract_file").distinct()
     return files.join(header, "extract_file", "left").join(first, "extract_file", "left").select(

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from summitry.functions.coords import COORD
+from summitry.functions.text import ci
 from summitry.operators import heights as H
 from summitry.operators.candidates import height_passes, peak_candidates, run_summits
 from summitry.operators.rules import admitted_places, load_rule, newest_staged_run, run_started_at
-from summitry.plans.defaults import (DEFAULT_CACHE_CUTOFF, DEFAULT_FLOORS, DEFAULT_OTHER_RULE,
+from summitry.plans.defaults import (DEFAULT_CACHE_CUTOFF, DEFAULT_FLOORS, DEFAULT_NOW, DEFAULT_OTHER_RULE,
                                      DEFAULT_RULE)
 from summitry.sources.tables import Tables
+from summitry.sources.warehouse import Warehouse
 
 NEWEST_RUN_SQL = """(SELECT s.run_id FROM (SELECT DISTINCT run_id FROM staged_place) s
    LEFT JOIN ingest_run r USING (run_id)
@@ -147,9 +148,11 @@ SELECT r.run_id, coalesce(total_points, 0) AS total_points, coalesce(sampled_poi
 FROM (SELECT DISTINCT run_id FROM staged_place) r LEFT JOIN agg USING (run_id)"""
 
 
-def expire_elevation_cache_query(spark: SparkSession, root: str, cutoff: str = DEFAULT_CACHE_CUTOFF) -> DataFrame:
-    """Cache rows sampled at or after the cutoff; older rows drop out and are sampled again."""
-    return H.expire_cache(Tables(spark, root).elevation_sample, cutoff)
+def expire_elevation_cache_query(spark: SparkSession, root: str, cutoff: str = DEFAULT_CACHE_CUTOFF,
+                                 now: str = DEFAULT_NOW) -> DataFrame:
+    """The cache published without rows older than the cutoff, which the next refresh samples again."""
+    left = H.expire_cache(Tables(spark, root).elevation_sample, cutoff)
+    return Warehouse.fresh(spark).publish({"elevation_sample": left}, now)["elevation_sample"]
 
 
 EXPIRE_ELEVATION_CACHE_SQL = f"SELECT * FROM elevation_sample WHERE sampled_at >= TIMESTAMPTZ '{DEFAULT_CACHE_CUTOFF}+00'"
@@ -177,14 +180,23 @@ FLOOR_SENSITIVITY_SQL = " UNION ALL ".join(
 
 def rule_diff_query(spark: SparkSession, root: str, run_id: int | None = None,
                     rule_a: str = DEFAULT_RULE, rule_b: str = DEFAULT_OTHER_RULE) -> DataFrame:
-    """Places a rule change would add to ('gained') or drop from ('lost') the catalogue."""
-    a = candidates_for(spark, root, run_id, rule_a).select("place_id", F.lit(True).alias("in_a"))
-    b = candidates_for(spark, root, run_id, rule_b).select("place_id", F.lit(True).alias("in_b"))
-    return a.join(b, "place_id", "full_outer").select(
-        "place_id",
-        F.when(F.col("in_a").isNull(), "gained").when(F.col("in_b").isNull(), "lost")
-        .otherwise("kept").alias("change"),
-    )
+    """Places a rule change would add to ('gained') or drop from ('lost') the catalogue.
+
+    Both rules are tested on the same summits, which are found once.
+    """
+    t = Tables(spark, root)
+    r = _run(t, run_id)
+    run_started_at(t.ingest_run, r)
+    own = F.col("run_id") == F.lit(r).cast("long")
+    places = t.staged_place.where(own).select("run_id", "place_id", "feature_type")
+    summits = places.join(H.place_summits(t.staged_point.where(own), t.elevation_sample), ["run_id", "place_id"])
+
+    def admits(version: str) -> F.Column:
+        rule = load_rule(t.peak_rule, version)
+        return F.coalesce(ci("feature_type").isin(rule.type_keys) & height_passes(F.col("elevation"), rule.min_elevation_m), F.lit(False))
+
+    both = summits.select("place_id", admits(rule_a).alias("in_a"), admits(rule_b).alias("in_b")).where("in_a OR in_b")
+    return both.select("place_id", F.when(~F.col("in_a"), "gained").when(~F.col("in_b"), "lost").otherwise("kept").alias("change"))
 
 
 RULE_DIFF_SQL = f"""

@@ -13,8 +13,10 @@ from summitry.operators.candidates import peak_candidates
 from summitry.operators.rules import load_rule, newest_staged_run, run_started_at
 from summitry.plans.defaults import DEFAULT_NOW, DEFAULT_OTHER_RULE, DEFAULT_RULE
 from summitry.plans.heights import NEWEST_RUN_SQL, PEAK_CANDIDATES_SQL, candidates_for, candidates_sql
+from summitry.plans.refresh import merge_and_publish
 from summitry.session import cut_lineage
 from summitry.sources.tables import Tables
+from summitry.sources.warehouse import CurrentTables, Warehouse, timestamp
 
 
 class MergeResult:
@@ -118,8 +120,15 @@ SELECT external_id, peak_id FROM merged WHERE action = 'insert'"""
 
 def remerge_run_query(spark: SparkSession, root: str, run_id: int | None = None,
                       rule_version: str = DEFAULT_RULE, now: str = DEFAULT_NOW) -> DataFrame:
-    """Every peak row after merging a kept snapshot under a rule."""
-    return merge_snapshot(Tables(spark, root), run_id, rule_version, now).peak
+    """Every peak row after merging a kept snapshot under a rule.
+
+    Peaks, areas and memberships are published together, with the counts noted on the run.
+    """
+    wh = Warehouse.fresh(spark)
+    t = CurrentTables(spark, root, wh)
+    r = newest_staged_run(t.staged_place, t.ingest_run) if run_id is None else int(run_id)
+    merge_and_publish(t, wh, r, rule_version, run_started_at(t.ingest_run, r), timestamp(now), record=True)
+    return t.peak
 
 
 def peak_merge_counts_query(spark: SparkSession, root: str, run_id: int | None = None,

@@ -14,6 +14,7 @@ from summitry.plans.defaults import DEFAULT_NOW, DEFAULT_RULE
 from summitry.plans.heights import NEWEST_RUN_SQL
 from summitry.session import new_location
 from summitry.sources.tables import Tables
+from summitry.sources.warehouse import Warehouse
 
 EXIT_MESSAGE = "The run ended without recording an outcome."
 
@@ -60,13 +61,17 @@ FROM (SELECT *, coalesce(lower(status) = 'running'
         AND started_at < TIMESTAMPTZ '{DEFAULT_NOW}+00' - INTERVAL 6 HOUR, false) AS s FROM ingest_run)"""
 
 
-def prune_runs_query(spark: SparkSession, root: str, runs: list[int] | None = None) -> DataFrame:
-    """Staged places left after pruning old runs (default: all but the latest started run)."""
+def prune_runs_query(spark: SparkSession, root: str, runs: list[int] | None = None, now: str = DEFAULT_NOW) -> DataFrame:
+    """Staged places left after pruning old runs (default: all but the latest started run).
+
+    Ledger, places and points are published together without the runs; the height cache stays.
+    """
     t = Tables(spark, root)
     ids = RU.prunable_runs(t.staged_place, t.ingest_run) if runs is None else \
         spark.createDataFrame([(int(r),) for r in runs], "run_id long")
-    _, places, _ = RU.prune(t.ingest_run, t.staged_place, t.staged_point, ids)
-    return places.select("run_id", "place_id", "name", "feature_type", "municipality_code", "point_count", "loaded_at")
+    left = RU.prune(t.ingest_run, t.staged_place, t.staged_point, ids)
+    new = Warehouse.fresh(spark).publish(dict(zip(("ingest_run", "staged_place", "staged_point"), left)), now)
+    return new["staged_place"].select("run_id", "place_id", "name", "feature_type", "municipality_code", "point_count", "loaded_at")
 
 
 PRUNE_RUNS_SQL = f"""

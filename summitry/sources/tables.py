@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "gml_member", "ingest_run", "staged_place", "staged_point", "elevation_sample",
-    "height_call", "peak", "area", "peak_area", "peak_rule", "trip", "trip_peak",
+    "height_call", "height_service", "peak", "area", "peak_area", "peak_rule", "trip", "trip_peak",
 )
 
 
@@ -29,9 +29,20 @@ class Tables:
         self.root = root
         self._cache: dict[str, DataFrame] = {}
 
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.root, name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            self._cache[name] = self._read(name)
         return self._cache[name]
+
+
+class GivenTables(Tables):
+    """Tables handed over as DataFrames, by name."""
+
+    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
+        super().__init__(spark, "")
+        self._cache = dict(tables)

@@ -33,7 +33,10 @@ def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str], schema: s
     empty = spark.createDataFrame([], schema)
     try:
         df = spark.read.schema(f"{schema}, epoch long").parquet(out_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        # No batch has been written yet; anything else that can't be read is an error.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return empty
     cols = empty.columns
     values = [c for c in cols if c not in keys]

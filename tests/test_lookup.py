@@ -151,19 +151,35 @@ def test_live_asks_retry_and_reject(spark):
     df = spark.createDataFrame(coords, "latitude decimal(9,6), longitude decimal(9,6)")
     batches = L.lookup_batches(df, 2)
     got = {(r["latitude"], r["longitude"]): r for r in
-           L.ask_service(batches, FakeService(), wait=lambda attempt: None).collect()}
+           L.ask_service(batches, FakeService(), wait=lambda seconds: None).where("failure IS NULL").collect()}
     assert set(got) == {(Decimal("60.000000"), Decimal("5.000000")), (Decimal("60.000000"), Decimal("6.000000"))}
     assert got[(Decimal("60.000000"), Decimal("5.000000"))]["terrain"] == "try3"
     assert got[(Decimal("60.000000"), Decimal("6.000000"))]["elevation"] == Decimal("66.00")
 
 
-def test_refresh_answers_fail_when_the_service_gives_up(spark):
+def test_a_batch_given_up_is_reported_beside_the_answers(spark):
     df = spark.createDataFrame([(Decimal(f"{lat}.000000"), Decimal("5.000000")) for lat in (60, 62)],
                                "latitude decimal(9,6), longitude decimal(9,6)")
-    answer = L.live_answers(FakeService(), wait=lambda attempt: None)
-    assert answer(L.lookup_batches(df.where("latitude = 60"), 1)).count() == 1
-    with pytest.raises(Exception, match="no usable answer"):
-        answer(L.lookup_batches(df, 1)).collect()
+    rows = L.live_answers(FakeService(), wait=lambda seconds: None)(L.lookup_batches(df, 1)).collect()
+    assert sorted(r.latitude is None for r in rows) == [False, True]
+    assert [r.failure for r in rows if r.failure][0].startswith("The height service gave no usable answer (ConnectionError) for punkt?")
+
+
+def test_waits_follow_the_service_or_double():
+    from datetime import datetime, timedelta, timezone
+    from email.utils import format_datetime
+
+    assert [L.seconds_to_wait(n) for n in (1, 2, 3)] == [1, 2, 4]
+    assert L.seconds_to_wait(3, "7") == 7 and L.seconds_to_wait(1, "0") == 0
+    soon = format_datetime(datetime.now(timezone.utc) + timedelta(seconds=30), usegmt=True)
+    assert 28 < L.seconds_to_wait(1, soon) <= 30
+    assert L.seconds_to_wait(2, "Wed, 01 Jan 2020 00:00:00 GMT") == 2 == L.seconds_to_wait(2, "soon")
+
+
+def test_no_more_than_four_requests_at_once(spark):
+    df = spark.range(400).selectExpr("cast(60 + id / 1000 as decimal(9,6)) latitude", "cast(5 as decimal(9,6)) longitude")
+    asked = L.ask_service(L.lookup_batches(df, 10), FakeService(), wait=lambda seconds: None)
+    assert asked.rdd.getNumPartitions() <= L.MAX_IN_FLIGHT and asked.count() == 400
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
