@@ -34,7 +34,9 @@ def _points_field(name: str) -> T.StructField:
 
 def _multipoint_field() -> T.StructField:
     member = T.StructType([T.StructField("_srsName", S), T.StructField("gml:Point", T.ArrayType(_point_type()))])
-    mp = T.StructType([T.StructField("_srsName", S), T.StructField("gml:pointMember", T.ArrayType(member))])
+    # Points stand one by one in pointMember, or together in pointMembers.
+    mp = T.StructType([T.StructField("_srsName", S), T.StructField("gml:pointMember", T.ArrayType(member)),
+                       T.StructField("gml:pointMembers", T.ArrayType(member))])
     return T.StructField("app:multipunkt", T.ArrayType(T.StructType([
         T.StructField("_srsName", S), T.StructField("gml:MultiPoint", T.ArrayType(mp))])))
 
