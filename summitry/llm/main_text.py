@@ -26,6 +26,8 @@ INPUTS = PATH_SIZE + WORD_SIZE + SHAPE_SIZE
 HIDDEN = 16
 ROUNDS = 6
 PAGES_AT_ONCE = 256
+#: Blocks whose features are in memory at once; a page with more is read alone.
+BLOCKS_AT_ONCE = 16_384
 _ARTICLE = {"article", "main"}
 _AROUND = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 #: Characters for private use that begin a composed text.
@@ -75,6 +77,29 @@ class Composer:
             out.append(self.held(self.one(["p", "p", "p", "p", "div", "li", "h2", "h3", "blockquote", "td", "pre"]), mark + text))
         return "".join(out)
 
+    def phrase(self) -> str:
+        """A few words of a long text, as entries of lists and tables have them."""
+        words = self.one(self.long).replace("<", " ").split()
+        at = int(self.random.integers(0, max(1, len(words) - 3)))
+        return " ".join(words[at:at + int(self.random.integers(1, 13))])
+
+    def listed(self, mark: str) -> str:
+        """A list, table, figure or listing; some have a class that says nothing about their role."""
+        def entries(*tags: str) -> str:
+            return "".join(self.held(tag, mark + self.phrase()) for _ in range(int(self.random.integers(2, 9))) for tag in tags)
+
+        names = re.findall("[a-z]{3,}", self.phrase().lower())
+        named = f" class='{names[0]}'" if names and self.random.random() < 0.4 else ""
+        kind = self.one(["ul", "ul", "ol", "ol", "dl", "table", "figure", "pre"])
+        if kind == "table":
+            rows = [self.held("tr", entries("th" if i == 0 else "td")) for i in range(int(self.random.integers(2, 6)))]
+            return self.held(kind + named, "".join(rows))
+        if kind == "figure":
+            return self.held(kind + named, "<img src='x'>" + self.held("figcaption", mark + self.phrase()))
+        if kind == "pre":
+            return self.held(kind + named, self.held("code", mark + self.phrase()))
+        return self.held(kind + named, entries("dt", "dd") if kind == "dl" else entries("li"))
+
     def around(self) -> str:
         kind = self.random.random()
         if kind < 0.3:
@@ -86,12 +111,15 @@ class Composer:
         opening = self.one(ASIDES)
         if self.random.random() < 0.5:
             return self.held(opening, _DROP + (self.one(self.short) if self.random.random() < 0.6 else self.one(self.long)).replace("<", " "))
-        return self.held(opening, self.texts(_DROP, 3, 0.5))
+        return self.held(opening, self.texts(_DROP, 3, 0.5) + (self.listed(_DROP) if self.random.random() < 0.3 else ""))
 
     def page(self) -> str:
         inside = [self.held("h1", _KEEP + self.one(self.long)[:70].replace("<", " "))] * (self.random.random() < 0.8)
         for _ in range(int(self.random.integers(1, 5))):
             inside.append(self.texts(_KEEP, 5, 0.05))
+            if self.random.random() < 0.4:
+                heading = self.held(self.one(["h2", "h3", "h4"]), _KEEP + self.phrase()) if self.random.random() < 0.5 else ""
+                inside.append(heading + self.listed(_KEEP))
             if self.random.random() < 0.25:
                 inside.append(self.around())
         article = self.held(self.one(ARTICLES), "".join(inside))
@@ -149,7 +177,8 @@ class BlockLabeller:
             x[:len(page), i], there[:len(page), i] = page, 1
         return x, there
 
-    def _forward(self, x: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, dict]:
+    def _forward(self, x: np.ndarray, there: np.ndarray, learning: bool = True) -> tuple[np.ndarray, dict]:
+        """Scores, and what the gradients need of every step if the network is ``learning``."""
         states, memory = [], {}
         for way in "fb":
             steps = range(len(x)) if way == "f" else range(len(x) - 1, -1, -1)
@@ -163,7 +192,8 @@ class BlockLabeller:
                 g = np.tanh(z[:, 3 * HIDDEN:])
                 new = f * c + i * g
                 squashed = np.tanh(new)
-                kept[t] = (h, c, i, f, o, g, squashed)
+                if learning:
+                    kept[t] = (h, c, i, f, o, g, squashed)
                 # Beyond a page's last block its state stays as it is.
                 h = there[t] * o * squashed + (1 - there[t]) * h
                 c = there[t] * new + (1 - there[t]) * c
@@ -178,9 +208,11 @@ class BlockLabeller:
         """Whether each block of each page belongs to the article. Pages are stacked with others of their length."""
         out: list = [np.zeros(0, dtype=bool)] * len(pages)
         order = sorted((i for i in range(len(pages)) if len(pages[i])), key=lambda i: len(pages[i]))
-        for start in range(0, len(order), 32):
-            some = order[start:start + 32]
-            scores, _ = self._forward(*self._stack([pages[i] for i in some]))
+        while order:
+            # The longest comes first and tells how many fit.
+            n = max(1, min(32, BLOCKS_AT_ONCE // len(pages[order[-1]])))
+            order, some = order[:-n], order[-n:]
+            scores, _ = self._forward(*self._stack([pages[i] for i in some]), learning=False)
             for column, i in enumerate(some):
                 out[i] = scores[:len(pages[i]), column] > 0
         return out
@@ -230,6 +262,23 @@ class BlockLabeller:
                     self.weights[k] -= rate * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)
 
 
+    def main_texts(self, pages: Iterator[str | None]) -> Iterator[str]:
+        """The main text of each page."""
+        waiting, n = [], 0
+        for page in pages:
+            found = [(b, t) for b in blocks(page) if (t := b.text)]
+            if n + len(found) > BLOCKS_AT_ONCE or len(waiting) == PAGES_AT_ONCE:
+                yield from self._main_texts(waiting)
+                waiting, n = [], 0
+            waiting.append(found)
+            n += len(found)
+        yield from self._main_texts(waiting)
+
+    def _main_texts(self, pages: list[list[tuple[Block, str]]]) -> Iterator[str]:
+        for page, keep in zip(pages, self([features(x) for x in pages])):
+            yield "\n\n".join(t for (_, t), k in zip(page, keep) if k)
+
+
 def train(pages: list[str], layouts: int = LAYOUTS) -> BlockLabeller:
     """A labeller that has read ``layouts`` composed pages and the given ones as they are."""
     composer = Composer(pages)
@@ -270,12 +319,7 @@ def extract_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Dat
     @F.pandas_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for column in batches:
-            texts: list[str] = []
-            for start in range(0, len(column), PAGES_AT_ONCE):
-                found = [[(b, t) for b in blocks(page) if (t := b.text)] for page in column.iloc[start:start + PAGES_AT_ONCE]]
-                for page, keep in zip(found, labeller.value([features(x) if x else np.zeros((0, INPUTS)) for x in found])):
-                    texts.append("\n\n".join(t for (_, t), k in zip(page, keep) if k))
-            yield pd.Series(texts, dtype="object")
+            yield pd.Series(list(labeller.value.main_texts(iter(column))), dtype="object")
 
     return pages.withColumn("text", extract(F.coalesce("html", F.lit(""))))
 
