@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -67,7 +68,7 @@ class PieceEncoder:
         cuts = np.append(starts, len(data)).astype(np.int64)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = pieces.dictionary_encode()
-        own = coded.dictionary.to_pylist()
+        own = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         self._learn([x for x in own if x not in self.known])
         piece = np.fromiter(map(self.known.__getitem__, own), dtype=np.int64, count=len(own))[coded.indices.to_numpy()]
         sizes = self.sizes[piece]
@@ -80,8 +81,9 @@ class PieceEncoder:
 
     def _learn(self, pieces: list[bytes]) -> None:
         # Pieces of one space and a word are encoded in one go, as their first tokens alone begin with white space.
-        plain = [x for x in pieces if x[0] in _WHITE and len(x.split()) == 1 and x[1:] == x.split()[0]]
-        others = sorted({*pieces} - {*plain})
+        plain, others = [], []
+        for piece in pieces:
+            (plain if _SPACE_AND_WORD(piece) else others).append(piece)
         found = [np.array(x.ids, dtype=np.uint32) for x in self.tokenizer.encode_batch_fast(
             [b"".join(plain).decode(), *(x.decode() for x in others)], add_special_tokens=False)]
         firsts = np.flatnonzero(self.begins_white[found[0]])
@@ -92,6 +94,7 @@ class PieceEncoder:
 
 
 _WHITE = bytes([*range(9, 14), 32])
+_SPACE_AND_WORD = re.compile(rb"[\t-\r ][^\t-\r ]+").fullmatch
 _IS_WHITE = np.isin(np.arange(256), list(_WHITE))
 _IS_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 #: How byte-level vocabularies write these bytes.
