@@ -186,18 +186,34 @@ KEYS = {
 }
 
 
-def column_violations(df: DataFrame, table: str) -> DataFrame:
-    """NULLs in NOT NULL columns and strings over their maximum length, one pass per table."""
+def _column_rules(df: DataFrame, table: str) -> list[tuple[str, str, Column]]:
+    """(column, violation, condition that is true for a row with it) of every column rule of the table."""
     present = set(df.columns)
     rules = [(c, "null", F.col(c).isNull()) for c in NOT_NULL.get(table, []) if c in present]
     rules += [(c, "too_long", F.length(c) > n) for c, n in MAX_LENGTH.get(table, {}).items() if c in present]
     if table == "peak_rule" and "feature_types" in present:
         rules.append(("feature_types", "too_long",
                       F.exists(F.coalesce("feature_types", F.array()), lambda t: F.length(t) > RULE_TYPE_LENGTH)))
-    failing = F.array_compact(F.array(*[
-        F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("violation")))
-        for c, kind, cond in rules]))
-    key = [F.col(k) for k in KEYS[table] if k in present]
-    return df.select(key_text(*key).alias("row_key"), failing.alias("_f")).filter(F.size("_f") > 0) \
-        .select(F.lit(table).alias("table_name"), F.explode("_f").alias("v"), "row_key") \
-        .select("table_name", "v.column_name", "v.violation", "row_key")
+    return rules
+
+
+def row_violations(df: DataFrame, table: str, checks: list[Check], columns: bool = True) -> DataFrame:
+    """(kind, table_name, rule, key_value) for each row check that a row breaks, and each column rule, in one pass.
+
+    ``kind`` is check or column; a column rule is called column:violation. Without ``columns`` only checks count.
+    """
+    rules = [("check", name, ~condition) for name, condition in checks]
+    if columns:
+        rules += [("column", f"{c}:{violation}", broken) for c, violation, broken in _column_rules(df, table)]
+    found = F.array_compact(F.array(*[
+        F.when(broken, F.struct(F.lit(kind).alias("kind"), F.lit(rule).alias("rule"))) for kind, rule, broken in rules]))
+    return df.select(key_text(*[F.col(k) for k in KEYS[table]]).alias("key_value"), found.alias("_f")) \
+        .filter(F.size("_f") > 0).select(F.explode("_f").alias("v"), "key_value") \
+        .select("v.kind", F.lit(table).alias("table_name"), "v.rule", "key_value")
+
+
+def column_violations(df: DataFrame, table: str) -> DataFrame:
+    """NULLs in NOT NULL columns and strings over their maximum length, one pass per table."""
+    return row_violations(df, table, []).select(
+        "table_name", F.substring_index("rule", ":", 1).alias("column_name"),
+        F.substring_index("rule", ":", -1).alias("violation"), F.col("key_value").alias("row_key"))

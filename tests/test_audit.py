@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from summitry.operators.integrity import MAX_LENGTH, column_violations
 from summitry.plans import audit
-from summitry.sources.tables import Tables
+from summitry.sources.tables import GivenTables, Tables
+from summitry.sources.warehouse import Warehouse
 from tests.conftest import sf_dir
 
 
@@ -35,3 +36,18 @@ def test_publish_audit_is_every_audit(spark, folder):
                 "reference": audit.orphan_violations_query(spark, root).count(),
                 "column": audit.column_violations_query(spark, root).count()}
     assert got == {k: v for k, v in expected.items() if v}
+
+
+def test_tables_are_published_together_or_not_at_all(spark):
+    given = Tables(spark, sf_dir("sf0.001"))
+    sound = {name: getattr(given, name).limit(0) for name in audit.AUDITED}
+    sound["area"] = given.area.where("kind = 'kommune'").dropDuplicates(["area_id"]).limit(3)
+    wh = Warehouse.fresh(spark)
+    assert audit.publish_if_sound(GivenTables(spark, sound), wh, "2026-01-01 00:00:00").isEmpty()
+    assert wh.current("area").count() == 3 and wh.current("peak").isEmpty()
+
+    # One nameless area, made up for the test, keeps every table back.
+    broken = sound | {"area": sound["area"].withColumn("name", F.lit(None).cast("string")).limit(1)}
+    found = audit.publish_if_sound(GivenTables(spark, broken), wh, "2026-01-02 00:00:00").collect()
+    assert [(r.kind, r.table_name, r.rule) for r in found] == [("column", "area", "name:null")]
+    assert wh.current("area").count() == 3
