@@ -22,8 +22,9 @@ GIVEN = {"male": "Adam Boris Carl David Erik Felix Georg Henri Ivan Jonas Karl L
 #: One for each hexadecimal digit; some make a family name.
 SYLLABLES = "ba den fo gar hol jen kas lin mor nel pin ras sten tov ven wal".split()
 
-#: Without the 's of "Hall's", but whole for "O'Brien" and "Smith-Jones".
-_NAME = r"\p{Lu}(?:\p{L}++|(?=['’]\p{Lu}))(?:['’-]\p{L}{2,}+(?![\p{N}@_]))*+(?![\p{L}\p{N}._%+-]*+@)"
+#: Without the 's of "Hall's", but whole for "O'Brien" and "Smith-Jones"; any word of a script without capitals.
+_NAME = (r"(?:\p{Lu}(?:\p{L}++|(?=['’]\p{Lu}))(?:['’-]\p{L}{2,}+(?![\p{N}@_]))*+|\p{Lo}[\p{Lo}\p{M}]++)"
+         r"(?![\p{L}\p{N}._%+-]*+@)")
 _ALL_TITLES = "|".join(t for x in TITLES.values() for t in x)
 #: Access keys and tokens by the start that tells their kind, which surrogates keep, and the rest.
 KEYS = [("A[KS]IA", "[0-9A-Z]{16}"), ("gh[pousr]_", "[0-9A-Za-z]{36,255}"), ("github_pat_", r"\w{22,255}"),
@@ -56,7 +57,8 @@ PATTERN = "|".join(PATTERNS.values())
 REPLACEABLE = "|".join([*(p for kind, p in PATTERNS.items() if kind != "name"), rf"(?<![\p{{L}}\p{{N}}]){_NAME}"])
 #: Alphabets, each a run of code points: (first letter, how many). A letter is replaced by one of its own.
 ALPHABETS = {"capital Greek": (0x391, 17), "Greek": (0x3B1, 17), "capital Cyrillic": (0x410, 32), "Cyrillic": (0x430, 32),
-             "Hebrew": (0x5D0, 27), "Arabic": (0x627, 20), "kana": (0x3042, 60), "Han": (0x4E00, 4000), "Hangul": (0xAC00, 8000)}
+             "Hebrew": (0x5D0, 27), "Arabic": (0x627, 20), "Arabic from feh": (0x641, 10), "Devanagari": (0x915, 37),
+             "Thai": (0xE01, 46), "kana": (0x3042, 60), "Han": (0x4E00, 20902), "Hangul": (0xAC00, 11172)}
 MOST_ATTEMPTS = 40
 #: Given names by gender, and family names. A word that is both counts as the last of them in this order.
 NAME_KINDS = ["family", "any", "female", "male"]
@@ -97,14 +99,18 @@ def _surrogate(kind: Column, entity: Column, seed: Column, attempt: Column) -> C
     def pick(words: list[str], i: int) -> Column:
         return F.element_at(F.array(*map(F.lit, words)), digit(i))
 
-    # Made longer with each attempt, as there are more people than given names here.
-    more = F.concat(*(F.when(attempt > i, pick(SYLLABLES, i + 2)).otherwise("") for i in range(4)))
+    def more(i: int) -> Column:
+        # Names get longer with each attempt, so that there are enough for any number of people.
+        return F.concat(*(F.when(attempt > n, pick(SYLLABLES, i + n)).otherwise("") for n in range(8)))
+
     given = F.concat(F.when(kind == "male", pick(GIVEN["male"], 1)).when(
-        kind == "female", pick(GIVEN["female"], 1)).otherwise(pick(GIVEN["any"], 1)), more)
-    family = F.initcap(F.concat(*(pick(SYLLABLES, i) for i in range(2, 7))))
+        kind == "female", pick(GIVEN["female"], 1)).otherwise(pick(GIVEN["any"], 1)), more(2))
+    family = F.initcap(F.concat(*(pick(SYLLABLES, i) for i in range(2, 7)), more(7)))
     name = F.when(~F.regexp_like(entity, F.lit(r"^[\p{IsLatin}'’-]+$")), _same_format(entity, seed)).when(
         kind == "family", family).otherwise(given)
-    octets = F.concat_ws(".", F.lit("10"), *(F.conv(F.substring(seed, i, 2), 16, 10) for i in (1, 3, 5)))
+    # A private network first, then the ones that are reserved for good.
+    network = F.when(attempt == 0, 10).otherwise(digit(7) % 15 + 240).cast("string")
+    octets = F.concat_ws(".", network, *(F.conv(F.substring(seed, i, 2), 16, 10) for i in (1, 3, 5)))
     groups = F.regexp_replace(F.concat(F.lit("fd"), F.substring(seed, 1, 30)), "(.{4})(?=.)", "$1:")
     start = F.regexp_extract(entity, f"^(?:{'|'.join(a for a, _ in KEYS)})", 0)
     access = F.concat(start, _same_format(F.substring(entity, F.length(start) + 1, F.length(entity)), seed))
@@ -160,7 +166,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 
     Found are mail and network addresses, phone, card, account and social security numbers, secrets in hexadecimal, access
     keys of common services, and names after a title, with all other mentions of these names in the same text. A null
-    text stays null.
+    text stays null. In scripts without capitals, the one or two words after a title count as the name.
     """
     # Without any of these a text has no entity; looking for them is much cheaper than matching the patterns.
     possible = F.regexp_like("text", F.lit(f"[0-9@]|{'|'.join(a for a, _ in KEYS)}"))
