@@ -41,6 +41,11 @@ def kept(key: tuple, make: Callable[[], Any]) -> Any:
     return _kept[key]
 
 
+def free_kept() -> None:
+    """Give up what ``kept`` holds in this Python process, at the start of work that doesn't need it."""
+    _kept.clear()
+
+
 @contextmanager
 def freed_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete each job's shuffle files as soon as it ends, for steps that are checkpointed or written."""

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from summitry.llm.tasks import freed_shuffles, kept, send_package
+from summitry.llm.tasks import free_kept, freed_shuffles, kept, send_package
 from summitry.session import cut_lineage, new_location
 
 MAX_BITS = 16
@@ -238,6 +238,7 @@ def write_token_blocks(documents: DataFrame, tokenizer_json: str, end_id: int, p
         encoded = cut_lineage(ordered.mapInArrow(encode, "doc_id long, n long, ids binary"))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            free_kept()
             total = np.zeros(1, dtype=np.int64)
             for batch in batches:
                 for ids in _unpacked(batch):
@@ -259,6 +260,7 @@ def write_token_blocks(documents: DataFrame, tokenizer_json: str, end_id: int, p
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
+        free_kept()
         lengths, starts = code.value
         symbols, firsts, width = canonical_codes(lengths)
         codes = np.zeros(len(lengths), dtype=np.uint64)
@@ -309,6 +311,7 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
     code = spark.sparkContext.broadcast(lengths)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         decoder = Decoder(code.value)
         for batch in batches:
             for some in (batch.slice(i, BLOCKS_AT_ONCE) for i in range(0, len(batch), BLOCKS_AT_ONCE)):

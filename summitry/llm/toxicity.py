@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from summitry.llm.tasks import kept, send_package
+from summitry.llm.tasks import free_kept, kept, send_package
 
 ORDER = 8
 #: What the shared model takes from every count of its own and of a class; counts of a class up to it say nothing.
@@ -162,6 +162,7 @@ def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         for batch in batches:
             found: tuple[Counter, Counter] = (Counter(), Counter())
             whole = []
