@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from summitry.operators import logbook as LB
 from summitry.plans.catalogue import hiker_data_export_query
@@ -30,3 +31,19 @@ def test_hikers_asked_for_by_name(spark):
     some = sorted({r.user_id for r in every})[:2]
     asked = hiker_data_export_query(spark, root, [some[0].upper(), some[1], "nobody"]).collect()
     assert sorted(map(str, asked)) == sorted(str(r) for r in every if r.user_id in some)
+
+
+def test_a_hiker_has_one_file_unless_trips_are_very_many(spark, monkeypatch):
+    """Hikers and trips are made up for the test."""
+    root = sf_dir("sf0.001")
+    t = Tables(spark, root)
+    one = t.trip.limit(1)
+    trip = one.drop("trip_id", "user_id").crossJoin(spark.range(90).select(
+        F.concat(F.lit("t"), "id").alias("trip_id"), F.when(F.col("id") < 60, "Busy/Hiker").otherwise(F.concat(F.lit("h"), F.col("id") % 3)).alias("user_id")))
+    trip = trip.select(*t.trip.columns)
+    monkeypatch.setattr(LB, "EXPORT_TRIPS", 20)
+    path = new_location(spark, "exports")
+    found = LB.export_hikers(trip, t.trip_peak, t.peak, path)
+    files = {f: len([x for x in os.listdir(os.path.join(path, f)) if x.endswith(".parquet")]) for f in os.listdir(path) if f.startswith("hiker=")}
+    assert files == {"hiker=busy%2Fhiker": 3, "hiker=h0": 1, "hiker=h1": 1, "hiker=h2": 1}
+    assert sorted(map(str, found.select(*trip.columns).collect())) == sorted(map(str, trip.collect()))
