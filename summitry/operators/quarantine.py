quarantine_and_publish: send the few faulty keys to the rows instead of dealing out whole rows

Symptom: quarantine_and_publish shuffled about eight times as many bytes as it read.
Evidence: Every trip, with all its texts, was shuffled three times: to find equal rows, to flag shared keys and to flag repeated notes. Links, places and points went the same way. These were 97 MB a time of 561 MB on 200,000 trips.
Fix: Keys at fault are now worked out from key columns alone and then sent to the rows, up to 50,000 keys; beyond that, rows are dealt out by key as before. Only rows that fail a check or share a primary key are compared as a whole.
Effect: at 1 GB of input CPU 914 -> 711 s, shuffle 5.61 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 2.77 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 571 -> 571 MB; at 6 GB of input CPU 2966 -> 2064 s, shuffle 35.99 -> 10.70 GB, spill 0.03 -> 0.02 GB, read 9.30 -> 17.22 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 1343 -> 1275 MB; with hot keys, at 1 GB of input CPU 807 -> 722 s, shuffle 5.63 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 2.76 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -26,6 +26,8 @@ CHECKS = {
 #: Keys besides the primary one; a row with a null in the last column has no such key.
 OTHER_KEYS = {"peak": [["dataset_id", "external_id"]], "area": [["dataset_id", "external_id"]]}
 DATASET_COLUMNS = {"ingest_run": ["dataset_id"], "peak": ["dataset_id", "elevation_dataset_id"], "area": ["dataset_id"]}
+#: Keys at fault go to all tasks up to this number.
+FEW_KEYS = 50_000
 #: Parents before children: (table, [(columns, parent table)]); the parent's columns have the same names.
 TABLES = [
     ("ingest_run", []), ("staged_place", [(["run_id"], "ingest_run")]),
@@ -41,30 +43,62 @@ def _fails(checks: list[tuple[str, Column]]) -> Column:
 
 
 def _with_flag(df: DataFrame, flag: str, keys: list[Column], flagged: DataFrame) -> DataFrame:
-    """``df`` with ``flag`` true where its ``keys`` are a row of ``flagged``, nulls equal."""
+    """``df`` with ``flag`` true where its ``keys`` are a row of ``flagged``, nulls equal.
+
+    ``flagged`` are keys at fault, so they are few as a rule. Then they go to the rows; only if there are many, the rows are
+    dealt out by key.
+    """
     names = [f"_{flag}{i}" for i in range(len(keys))]
-    marked = flagged.toDF(*names).withColumn(flag, F.lit(True))
+    faults = cut_lineage(flagged.toDF(*names))
+    found = faults.count()
+    if not found:
+        return df.withColumn(flag, F.lit(False))
+    marked = faults.withColumn(flag, F.lit(True))
     same = reduce(lambda a, b: a & b, [k.eqNullSafe(F.col(n)) for k, n in zip(keys, names)])
-    return df.join(marked, same, "left").drop(*names).withColumn(flag, F.coalesce(flag, F.lit(False)))
+    return df.join(F.broadcast(marked) if found <= FEW_KEYS else marked, same, "left").drop(*names).withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
-def _shares_a_key(rows: DataFrame, table: str) -> DataFrame:
-    """``rows`` with ``_shared``: whether another row has the same value of one of the table's keys."""
+def _normal(rows: DataFrame, key: list[str]) -> list[Column]:
     types = dict(rows.dtypes)
-    flags = []
-    for i, key in enumerate([I.KEYS[table], *OTHER_KEYS.get(table, [])]):
-        normal = [ci(c) if types[c] == "string" else F.col(c) for c in key]
-        keyed = rows if i == 0 or table != "area" else rows.where(F.col(key[-1]).isNotNull())
-        twice = keyed.groupBy(*[c.alias(f"k{n}") for n, c in enumerate(normal)]).count().where("count > 1").drop("count")
-        rows = _with_flag(rows, f"_shared{i}", normal, twice)
-        flags.append(f"_shared{i}")
+    return [ci(c) if types[c] == "string" else F.col(c) for c in key]
+
+
+def _found_twice(rows: DataFrame, key: list[Column]) -> DataFrame:
+    """The values of ``key`` that several rows have."""
+    return rows.groupBy(*[c.alias(f"k{n}") for n, c in enumerate(key)]).count().where("count > 1").drop("count")
+
+
+def _count_equal(rows: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` once each with ``_rows``, how often they come, in two parts.
+
+    The first part has the rows that pass the checks and share no primary key. Equal rows have equal keys, so only the
+    others need comparing with each other.
+    """
+    key = _normal(rows, I.KEYS[table])
+    flagged = _with_flag(rows, "_again", key, _found_twice(rows.where("NOT _fails"), key))
+    others = flagged.where("_fails OR _again").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    return flagged.where("NOT (_fails OR _again)").select(*rows.columns, F.lit(1).cast("long").alias("_rows")), cut_lineage(others)
+
+
+def _shares_a_key(single: DataFrame, others: DataFrame, table: str) -> DataFrame:
+    """All rows with ``_shared``: whether another row has the same value of one of the table's keys.
+
+    Those in ``single`` share no primary key.
+    """
+    rows = single.unionByName(others)
+    key = _normal(rows, I.KEYS[table])
+    shared = [("_shared0", key, _found_twice(others, key))]
+    for i, columns in enumerate(OTHER_KEYS.get(table, []), 1):
+        key = _normal(rows, columns)
+        shared.append((f"_shared{i}", key, _found_twice(rows.where(F.col(columns[-1]).isNotNull()) if table == "area" else rows, key)))
     if table == "trip":
         # A diary note belongs to its trip, so notes with one id set all their trips aside.
         notes = rows.select("trip_id", F.explode("diary.note_id").alias("note"))
-        repeated = notes.groupBy(ci("note").alias("key")).count().where("count > 1").select("key")
-        trips = notes.join(repeated, ci("note").eqNullSafe(F.col("key"))).select("trip_id").distinct()
-        rows = _with_flag(rows, "_notes", [F.col("trip_id")], trips)
-        flags.append("_notes")
+        trips = _with_flag(notes, "_twice", [ci("note")], _found_twice(notes, [ci("note")])).where("_twice").select("trip_id").distinct()
+        shared.append(("_notes", [F.col("trip_id")], trips))
+    for flag, key, found in shared:
+        rows = _with_flag(rows, flag, key, found)
+    flags = [flag for flag, _, _ in shared]
     return rows.withColumn("_shared", reduce(lambda a, b: a | b, map(F.col, flags))).drop(*flags)
 
 
@@ -73,16 +107,16 @@ def _is_orphan(rows: DataFrame, table: str, parents: list[tuple[list[str], str]]
     orphan = F.lit(False)
     for c in DATASET_COLUMNS.get(table, []):
         orphan = orphan | F.coalesce(~F.col(c).isin(DATASET_IDS), F.lit(False))
-    flags = []
+    children, flags = rows, []
     for i, (columns, parent) in enumerate(parents):
         def key(c: str) -> Column:
             return F.lower(c) if c == "trip_id" else F.col(c)
 
-        ids = kept[parent].select(*[key(c).alias(c) for c in columns]).distinct()
-        rows = _with_flag(rows, f"_parent{i}", [key(c) for c in columns], ids)
-        given = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
-        orphan = orphan | (given & ~F.col(f"_parent{i}"))
-        flags.append(f"_parent{i}")
+        keys = [key(c).alias(c) for c in columns]
+        missing = children.select(*keys).dropna().distinct().join(kept[parent].select(*keys), columns, "left_anti")
+        rows = _with_flag(rows, f"_missing{i}", [key(c) for c in columns], missing)
+        orphan = orphan | F.col(f"_missing{i}")
+        flags.append(f"_missing{i}")
     return rows.withColumn("_orphan", orphan).drop(*flags)
 
 
@@ -99,12 +133,12 @@ def quarantine(t: Tables) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
         if table == "trip":
             bad_note = F.exists("diary", lambda d: F.coalesce(ci(d["visibility"]) != "private", F.lit(False)))
             fails = fails | F.coalesce(bad_note, F.lit(False))
-        counted = cut_lineage(df.withColumn("_fails", fails).groupBy(*df.columns, "_fails").agg(F.count(F.lit(1)).alias("_rows")))
-        sound = _is_orphan(_shares_a_key(counted.where("NOT _fails"), table), table, parents, kept)
+        single, others = _count_equal(df.withColumn("_fails", fails), table)
+        sound = _is_orphan(_shares_a_key(single, others.where("NOT _fails"), table), table, parents, kept)
         judged = cut_lineage(sound.withColumn("_reason", F.when(F.col("_shared"), "duplicate").when(F.col("_orphan"), "orphan")))
         kept[table] = judged.where("_reason IS NULL").select(*df.columns)
         parts = [
-            counted.where("_fails").select(*df.columns, F.lit("check").alias("quarantine_reason"), F.col("_rows").alias("quarantined_rows")),
+            others.where("_fails").select(*df.columns, F.lit("check").alias("quarantine_reason"), F.col("_rows").alias("quarantined_rows")),
             judged.where("_rows > 1").select(*df.columns, F.lit("duplicate").alias("quarantine_reason"),
                                              (F.col("_rows") - 1).alias("quarantined_rows")),
             judged.where("_reason IS NOT NULL").select(*df.columns, F.col("_reason").alias("quarantine_reason"),
