@@ -1,13 +1,14 @@
 """Exports of hikers' logbooks: one folder for each hiker, with nobody else's data."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from summitry.operators import logbook as LB
 from summitry.plans.catalogue import hiker_data_export_query
-from summitry.session import new_location
+from summitry.session import cut_lineage, new_location
 from summitry.sources.tables import Tables
 from tests.conftest import sf_dir
 
@@ -47,3 +48,27 @@ def test_a_hiker_has_one_file_unless_trips_are_very_many(spark, monkeypatch):
     files = {f: len([x for x in os.listdir(os.path.join(path, f)) if x.endswith(".parquet")]) for f in os.listdir(path) if f.startswith("hiker=")}
     assert files == {"hiker=busy%2Fhiker": 3, "hiker=h0": 1, "hiker=h1": 1, "hiker=h2": 1}
     assert sorted(map(str, found.select(*trip.columns).collect())) == sorted(map(str, trip.collect()))
+
+
+def test_trips_move_once_and_meet_their_peaks(spark, monkeypatch):
+    """Hikers, trips and links are made up for the test: ids differ in case, and one trip id belongs to two hikers."""
+    t, plans, write = Tables(spark, sf_dir("sf0.001")), [], LB._write_folders
+
+    def noted(rows, path):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        return write(rows, path)
+
+    monkeypatch.setattr(LB, "_write_folders", noted)
+    given = spark.createDataFrame([("a", "Ann"), ("A", "ann"), ("a", "bob"), ("b", None), (None, "bob")], "trip_id string, user_id string")
+    trip = cut_lineage(t.trip.limit(1).drop("trip_id", "user_id").crossJoin(given).select(*t.trip.columns))
+    links = spark.createDataFrame([("A", -2), ("a", -1), ("a", -2), ("c", -1), (None, -1)], "trip_id string, peak_id long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = LB.export_hikers(trip, links, t.peak, new_location(spark, "exports")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    linked = ([-2, -1], [None, None])
+    assert sorted(((r.trip_id, r.user_id, r.peak_ids, r.peak_names) for r in found), key=str) == sorted(
+        [("a", "Ann", *linked), ("A", "ann", *linked), ("a", "bob", *linked), ("b", None, [], []), (None, "bob", [], [])], key=str)
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[.*notes", plans[0])) == 1
